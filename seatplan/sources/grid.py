@@ -1,14 +1,16 @@
 """Reading spreadsheet tabs exported as headerless CSV files.
 
-Layout: ``<root>/<workbook>/<tab>.csv``, one file per tab, as a spreadsheet's
-"download as CSV" produces. Each file becomes ``workbook, tab, row_idx,
-cells`` rows in the shape of the ``sheet_cells`` table, ready for
-``seatplan.operators.budget``.
+Layout: ``<root>/workbook=<workbook>/tab=<tab>/<file>.csv``, one folder per
+tab (the layout Spark's ``partitionBy("workbook", "tab")`` writes, with names
+escaped by Spark), usually holding one file. Each CSV line becomes a
+``workbook, tab, row_idx, cells`` row in the shape of the ``sheet_cells``
+table, ready for ``seatplan.operators.budget``.
 
 Row position matters (the header search reads top to bottom), and a DataFrame
 has no order of its own. Files are read with ``multiLine`` so that none is
 split across tasks; ``monotonically_increasing_id`` then rises with the line
-order inside each task, and a per-file rank turns it into a 0-based row_idx.
+order inside each file, and a rank per tab (by file name, then that id) turns
+it into a 0-based row_idx.
 """
 
 from __future__ import annotations
@@ -20,43 +22,39 @@ from pyspark.sql import types as T
 DEFAULT_WIDTH = 26  # columns A..Z
 
 
-def _path_part(path_col, from_end: int):
-    """The ``from_end``-th path segment counted from the end (1 = file name), URL-decoded."""
-    parts = F.split(path_col, "/")
-    raw = F.element_at(parts, -from_end)
-    return F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))
-
-
-def grid_scan(spark: SparkSession, root: str, width: int = DEFAULT_WIDTH, encoding: str = "UTF-8") -> DataFrame:
-    """Read every ``<workbook>/<tab>.csv`` below ``root`` into cell grid rows.
+def grid_scan(
+    spark: SparkSession, root: str, width: int = DEFAULT_WIDTH, encoding: str = "UTF-8", pattern: str = "*.csv"
+) -> DataFrame:
+    """Read every per-tab CSV export below ``root`` into cell grid rows.
 
     ``width`` is the number of columns read per row; shorter rows are padded
-    with NULL, trailing NULL cells are dropped from ``cells``. An unquoted empty
-    field reads as NULL, a quoted empty field as the empty string.
+    with NULL and trailing NULL cells are dropped from ``cells``. Empty fields
+    read as NULL; the budget extraction treats NULL and blank cells alike.
+    ``pattern`` selects the export files by name.
     """
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
+    fields = [T.StructField(f"c{i}", T.StringType()) for i in range(width)]
+    fields += [T.StructField("workbook", T.StringType()), T.StructField("tab", T.StringType())]
     raw = (
-        spark.read.schema(schema)
+        spark.read.schema(T.StructType(fields))
         .option("header", False)
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .option("encoding", encoding)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", pattern)
         .csv(root)
         .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_seq"))
     )
     cells = F.array(*[F.col(f"c{i}") for i in range(width)])
-    # Drop trailing NULL cells so a short row stays short.
+    # Index of the last non-NULL cell, so a short row stays short.
     last = F.aggregate(
         F.sequence(F.lit(1), F.lit(width)),
         F.lit(0),
         lambda acc, i: F.when(F.element_at(cells, i).isNotNull(), i).otherwise(acc),
     )
-    per_file = Window.partitionBy("_file").orderBy("_seq")
+    per_tab = Window.partitionBy("workbook", "tab").orderBy("_file", "_seq")
     return raw.select(
-        _path_part(F.col("_file"), 2).alias("workbook"),
-        F.regexp_replace(_path_part(F.col("_file"), 1), r"\.csv$", "").alias("tab"),
-        (F.row_number().over(per_file) - 1).cast("long").alias("row_idx"),
+        "workbook",
+        "tab",
+        (F.row_number().over(per_tab) - 1).cast("long").alias("row_idx"),
         F.slice(cells, 1, last).alias("cells"),
     )
