@@ -49,7 +49,7 @@ def grid_scan(
     last = F.aggregate(
         F.sequence(F.lit(1), F.lit(width)),
         F.lit(0),
-        lambda acc, i: F.when(F.element_at(cells, i).isNotNull(), i).otherwise(acc),
+        lambda acc, i: F.when(F.get(cells, i - 1).isNotNull(), i).otherwise(acc),
     )
     per_tab = Window.partitionBy("workbook", "tab").orderBy("_file", "_seq")
     return raw.select(
