@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
+# Outcome of the size check per lookup plan. The decision only picks the join
+# strategy, never the result, so reusing it within a process is safe.
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a lookup table for broadcast once its row count is shown to be bounded.
 
     The check reads at most ``max_rows + 1`` rows (Parquet answers it from the
-    footers for a plain table scan), so it stays cheap however large ``df`` is.
+    footers for a plain table scan), so it stays cheap however large ``df`` is,
+    and it runs once per distinct lookup plan.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def school_names(schools: DataFrame) -> DataFrame:
