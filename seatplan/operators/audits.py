@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatplan.functions import SURVEY_GRADE_LABELS, survey_grade
+from seatplan.functions import SURVEY_GRADE_LABELS, has_value, survey_grade
 from seatplan.operators.common import lookup
 from seatplan.operators.forecast import LAST_GRADE, roster_rows_per_student
 
@@ -80,3 +80,40 @@ def roster_quality_by_year(roster: DataFrame, schools: DataFrame) -> DataFrame:
         ),
         (F.sum(n) - F.count(F.lit(1))).alias("repeated_rows"),
     )
+
+
+def grade_span_check(roster: DataFrame, budget: DataFrame, schools: DataFrame, year: str = "26-27") -> DataFrame:
+    """Roster groups and budget rows of ``year`` whose grade lies outside the span the school serves.
+
+    A school serves grades ``grade_low`` to ``grade_high`` of the school
+    dimension. Roster rows are counted per school and grade first; budget
+    rows are the year's grade-level rows. Rows of schools missing from the
+    dimension, and NULL grades, are left to the other audits.
+    """
+    spans = lookup(schools.select("program_id", "school", "grade_low", "grade_high"))
+    outside = (F.col("grade") < F.col("grade_low")) | (F.col("grade") > F.col("grade_high"))
+    roster_groups = (
+        roster.where((F.col("year") == F.lit(year)) & F.col("grade_level").isNotNull())
+        .groupBy("school_name", "grade_level")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    roster_side = roster_groups.join(spans, roster_groups["school_name"] == spans["school"], "inner").select(
+        F.lit("roster").alias("source"),
+        "school",
+        "program_id",
+        F.col("grade_level").alias("grade"),
+        "grade_low",
+        "grade_high",
+        "rows",
+        F.lit(None).cast("long").alias("seats"),
+    )
+    budget_side = (
+        budget.where((F.col("year") == F.lit(year)) & has_value("grade"))
+        .select(F.col("program_id").alias("_pid"), F.col("grade").cast("long").alias("grade"), "budgeted_enrollment")
+        .groupBy("_pid", "grade")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("budgeted_enrollment").alias("seats"))
+    )
+    budget_side = budget_side.join(spans, budget_side["_pid"] == spans["program_id"], "inner").select(
+        F.lit("budget").alias("source"), "school", "program_id", "grade", "grade_low", "grade_high", "rows", "seats"
+    )
+    return roster_side.unionByName(budget_side).where(outside)

@@ -302,3 +302,13 @@ def unmatched_registration_schools(spark: SparkSession, tables_dir: str) -> Data
 def roster_quality_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per roster year, the row problems behind missing or failing reports."""
     return audits.roster_quality_by_year(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "school_programs"))
+
+
+def grade_span_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current-year roster groups and budget rows outside the grades their school serves."""
+    return audits.grade_span_check(
+        _t(spark, tables_dir, "roster_rows"),
+        _t(spark, tables_dir, "budget_rows"),
+        _t(spark, tables_dir, "school_programs"),
+        CURRENT_YEAR,
+    )

@@ -131,3 +131,26 @@ def test_survey_grade_audit(spark):
     assert got["12th Grade"] == (12, 13, False, 1)
     assert got["5"] == (None, None, False, 1)
     assert got["TK"] == (-1, 0, True, 5)
+
+
+def test_grade_span_check(spark):
+    from seatplan.operators.audits import grade_span_check
+
+    spans = spark.createDataFrame(
+        [(1, "AAA", "Academy A", "Tab A", None, -1, 5), (2, "BBB", "Academy B", "Tab B", "Next B", 6, 8)],
+        "program_id long, school string, full_name string, tab string, destination_label string, grade_low int, grade_high int",
+    )
+    roster = spark.createDataFrame(
+        [(1, "AAA", 5, "26-27"), (2, "AAA", 6, "26-27"), (3, "AAA", 6, "26-27"), (4, "BBB", 99, "26-27"), (5, "BBB", 99, "25-26"), (6, "ZZZ", 40, "26-27")],
+        ROSTER,
+    )
+    budget = spark.createDataFrame(
+        [(2026.0, 30, "AAA", 1, "26-27"), (7.0, 30, "BBB", 2, "26-27"), (None, 30, "BBB", 2, "26-27"), (-2.0, 5, "AAA", 1, "25-26")],
+        "grade double, budgeted_enrollment long, school string, program_id long, year string",
+    )
+    got = sorted(tuple(r) for r in grade_span_check(roster, budget, spans).collect())
+    assert got == [
+        ("budget", "AAA", 1, 2026, -1, 5, 1, 30),
+        ("roster", "AAA", 1, 6, -1, 5, 2, None),
+        ("roster", "BBB", 2, 99, 6, 8, 1, None),
+    ]
