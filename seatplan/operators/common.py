@@ -47,3 +47,21 @@ def destinations(schools: DataFrame) -> DataFrame:
             F.min_by("school", "program_id").alias("_dest_school"),
         )
     )
+
+
+# Most copies a single task emits for one input row in repeat_rows.
+REPEAT_CHUNK = 4096
+
+
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Repeat each row ``count_col`` times, spreading large counts over tasks.
+
+    A count is cut into chunks of at most ``chunk`` copies; the chunk rows are
+    spread round-robin before the copies are made, so one row with a huge
+    count does not leave one task writing all of its copies.
+    """
+    n = F.col(count_col)
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))))
+    spread = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_chunk", "_copy")

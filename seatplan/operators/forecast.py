@@ -4,8 +4,8 @@ Returning students come from the return-intent survey joined to the roster.
 The roster is large and a response must repeat once per matching roster row,
 so the roster is first reduced to one row per student with its row count
 (partial aggregation, no skew on the student key); each surviving response is
-then repeated that many times. This gives the row-per-pair result without
-shuffling the raw roster into the join.
+then repeated that many times, in bounded chunks spread over tasks. This gives
+the row-per-pair result without shuffling the raw roster into the join.
 
 All school lookups are joins against the broadcast school dimension.
 """
@@ -25,7 +25,7 @@ from seatplan.functions import (
     registration_grade,
     survey_grade,
 )
-from seatplan.operators.common import destinations, lookup, school_names
+from seatplan.operators.common import destinations, lookup, repeat_rows, school_names
 
 RETURNING_COLUMNS = [
     "response_id",
@@ -105,8 +105,7 @@ def returning_students(
     per_student = roster_rows_per_student(roster)
     matched = responses.join(per_student, responses["student_id"] == per_student["student_number"], "inner")
     out = _returning(matched, schools, vocabulary)
-    repeated = out.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_roster_rows"))))
-    return repeated.select(*RETURNING_COLUMNS)
+    return repeat_rows(out, "_roster_rows").select(*RETURNING_COLUMNS)
 
 
 def returning_students_by_year(

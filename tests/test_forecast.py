@@ -154,3 +154,11 @@ def test_grade_span_check(spark):
         ("roster", "AAA", 1, 6, -1, 5, 2, None),
         ("roster", "BBB", 2, 99, 6, 8, 1, None),
     ]
+
+
+def test_repeat_rows_handles_huge_counts(spark):
+    from seatplan.operators.common import repeat_rows
+
+    df = spark.createDataFrame([("a", 1), ("b", 10_000), ("c", 4096), ("d", 4097)], "k string, n long")
+    got = {r.k: r.c for r in repeat_rows(df, "n", chunk=4096).groupBy("k").count().withColumnRenamed("count", "c").collect()}
+    assert got == {"a": 1, "b": 10_000, "c": 4096, "d": 4097}
