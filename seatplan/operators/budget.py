@@ -155,6 +155,11 @@ def extract_budget_grid(grid: DataFrame, schools: DataFrame, year: str = "26-27"
     )
 
 
+def sort_budget(budget_rows: DataFrame) -> DataFrame:
+    """Order budget rows by program, then grade, with each school's total row first."""
+    return budget_rows.orderBy(F.asc_nulls_last("program_id"), F.asc_nulls_first("grade"))
+
+
 def budget_summary(extract: DataFrame) -> DataFrame:
     """One row: extracted rows, grade-level seats and school-total seats, side by side."""
     zero = F.lit(0).cast("long")

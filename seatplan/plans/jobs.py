@@ -125,31 +125,51 @@ def write_upload_audit(report: DataFrame, result: RefreshResult, audit_path: str
 def load_budget_year(
     grid: DataFrame,
     schools: DataFrame,
-    stored: DataFrame,
     table_path: str,
     load_year: str = "26-27",
     prior_year: str = "25-26",
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Extract the budget workbooks and replace ``load_year`` in the budget table.
+    """Extract the budget workbooks and replace ``load_year`` in the budget table at ``table_path``.
 
     Checks every listed tab and header first and rejects an empty extract, so
     a failure writes nothing. Untagged rows get ``prior_year``; other years
-    keep their rows. The table is stored partitioned by year and replaced
-    only once the new copy is complete, so ``stored`` may be read from
-    ``table_path`` itself and a rerun after a stop gives the same table.
-    Returns rows and grade-level seats per year of the new table.
+    keep their rows. Returns rows and grade-level seats per year afterwards.
+
+    * ``stored=None`` updates the year-partitioned table in place: it is
+      migrated first if it still holds untagged rows, then only the
+      ``year=<load_year>`` partition is rewritten (dynamic partition
+      overwrite, committed by Spark from a staging folder).
+    * With ``stored`` (for instance an unpartitioned legacy table), a complete
+      new table is built from it and swapped in at ``table_path`` once it is
+      fully written.
+
+    Either way a rerun after a stop gives the same table.
     """
     spark = grid.sparkSession
     work_dir(spark)
     budget_ops.validate_grid(grid, schools)
-    extract = budget_ops.extract_budget_grid(grid, schools, load_year, validate=False).checkpoint(eager=True)
+    extract = budget_ops.extract_budget_grid(grid, schools, load_year, validate=False).to(BUDGET_SCHEMA).checkpoint(eager=True)
     if extract.isEmpty():
         raise ValueError(f"budget extract for {load_year} is empty; nothing was written")
-    table = budget_ops.replace_year(stored, extract, load_year, prior_year)
-    table = table.to(BUDGET_SCHEMA).checkpoint(eager=True)
-    previous = staged_replace(spark, table.repartition("year"), table_path, partition_by=["year"])
-    if previous:
-        log.info("budget table replaced; previous copy kept at %s", previous)
+    if stored is None:
+        current = read_budget_table(spark, table_path)
+        untagged = current.where(F.col("year").isNull() | F.isnan("grade")).limit(1).count() > 0
+        if untagged:
+            migrate_budget_table(current, table_path, prior_year)
+        (
+            extract.repartition(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year")
+            .parquet(table_path)
+        )
+    else:
+        table = budget_ops.replace_year(stored, extract, load_year, prior_year)
+        table = table.to(BUDGET_SCHEMA).checkpoint(eager=True)
+        previous = staged_replace(spark, table.repartition("year"), table_path, partition_by=["year"])
+        if previous:
+            log.info("budget table replaced; previous copy kept at %s", previous)
     report = budget_ops.budget_by_year(read_budget_table(spark, table_path))
     for row in report.collect():
         log.info("budget %s: %s rows, %s grade-level seats", row["year"], row["n"], row["grade_budget"])

@@ -125,9 +125,9 @@ def _grid(spark: SparkSession, tables_dir: str):
 
 
 def extract_budget_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tidy budget rows from all exported workbooks, for the current year."""
+    """Tidy budget rows from all exported workbooks, for the current year, by program and grade."""
     grid, schools = _grid(spark, tables_dir)
-    return budget.extract_budget_grid(grid, schools, CURRENT_YEAR)
+    return budget.sort_budget(budget.extract_budget_grid(grid, schools, CURRENT_YEAR))
 
 
 def budget_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def annual_budget_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly load of the workbooks into a copy of the stored budget; returns the whole new table."""
     grid, schools = _grid(spark, tables_dir)
     table_path = os.path.join(scoped_path(spark, "annual_budget_load", tables_dir), "budgeted_enrollment")
-    jobs.load_budget_year(grid, schools, _t(spark, tables_dir, "budget_rows"), table_path, CURRENT_YEAR, PRIOR_YEAR)
+    jobs.load_budget_year(grid, schools, table_path, CURRENT_YEAR, PRIOR_YEAR, stored=_t(spark, tables_dir, "budget_rows"))
     return jobs.read_budget_table(spark, table_path)
 
 

@@ -87,7 +87,7 @@ def test_backfill_is_idempotent_and_adds_missing_year(spark):
     assert {r.year for r in no_year.collect()} == {"24-25"}
 
 
-def test_load_budget_year_replaces_one_year_and_reruns_cleanly(spark, fresh_dir):
+def _load_case(spark):
     # Stored table: (1, 10, untagged), (1, 20, 26-27), (2, 20, 26-27).
     stored = spark.createDataFrame(
         [(1.0, 10, "AAA", 1, None), (1.0, 20, "AAA", 1, "26-27"), (2.0, 20, "AAA", 1, "26-27")], BUDGET
@@ -101,25 +101,44 @@ def test_load_budget_year_replaces_one_year_and_reruns_cleanly(spark, fresh_dir)
         ],
         "workbook string, tab string, row_idx long, cells array<string>",
     )
+    return stored, grid
+
+
+def test_load_budget_year_replaces_one_year_and_reruns_cleanly(spark, fresh_dir):
+    stored, grid = _load_case(spark)
     table = os.path.join(fresh_dir, "budget")
-    report = [tuple(r) for r in jobs.load_budget_year(grid, schools(spark), stored, table, "26-27", "25-26").collect()]
+    report = [tuple(r) for r in jobs.load_budget_year(grid, schools(spark), table, "26-27", "25-26", stored=stored).collect()]
     assert report == [("25-26", 1, 10), ("26-27", 2, 25)]
     first = _sorted(jobs.read_budget_table(spark, table).collect())
-    # Load again over the result: nothing changes.
-    again = jobs.load_budget_year(grid, schools(spark), jobs.read_budget_table(spark, table), table, "26-27", "25-26")
+    # Load again over the result, from the table itself: nothing changes.
+    again = jobs.load_budget_year(grid, schools(spark), table, "26-27", "25-26", stored=jobs.read_budget_table(spark, table))
     assert [tuple(r) for r in again.collect()] == report
     assert _sorted(jobs.read_budget_table(spark, table).collect()) == first
 
 
+def test_in_place_load_rewrites_only_the_load_year(spark, fresh_dir):
+    stored, grid = _load_case(spark)
+    table = os.path.join(fresh_dir, "budget")
+    # An unmigrated, year-partitioned table: the NULL year sits in its own partition.
+    stored.write.partitionBy("year").parquet(table)
+    report = [tuple(r) for r in jobs.load_budget_year(grid, schools(spark), table, "26-27", "25-26").collect()]
+    assert report == [("25-26", 1, 10), ("26-27", 2, 25)]
+    prior = sorted(os.listdir(os.path.join(table, "year=25-26")))
+    again = [tuple(r) for r in jobs.load_budget_year(grid, schools(spark), table, "26-27", "25-26").collect()]
+    assert again == report
+    assert sorted(os.listdir(os.path.join(table, "year=25-26"))) == prior
+    assert not any(name.startswith("year=__HIVE") for name in os.listdir(table))
+
+
 def test_failed_load_writes_nothing(spark, fresh_dir):
     stored = spark.createDataFrame([(1.0, 10, "AAA", 1, None)], BUDGET)
     table = os.path.join(fresh_dir, "budget")
     with pytest.raises(ValueError):
-        jobs.load_budget_year(grid_case(spark, drop_rows=(1, 7)), schools(spark), stored, table)
+        jobs.load_budget_year(grid_case(spark, drop_rows=(1, 7)), schools(spark), table, stored=stored)
     assert not os.path.exists(table)
     empty_grid = grid_case(spark).where("row_idx <= 1 OR tab = 'Tab B' AND row_idx <= 1")
     with pytest.raises(ValueError, match="empty"):
-        jobs.load_budget_year(empty_grid, schools(spark), stored, table)
+        jobs.load_budget_year(empty_grid, schools(spark), table, stored=stored)
     assert not os.path.exists(table)
 
 
