@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result as row multisets."""
+"""Comparing a Spark result with a DuckDB expected result as row multisets."""
 
 from __future__ import annotations
 
@@ -59,6 +59,6 @@ def diff(spark_rows, ref_rows, limit: int = 5) -> str:
     only_spark = list((a - b).elements())[:limit]
     only_ref = list((b - a).elements())[:limit]
     return (
-        f"spark rows {sum(a.values())}, reference rows {sum(b.values())}\n"
-        f"only in spark: {only_spark}\nonly in reference: {only_ref}"
+        f"spark rows {sum(a.values())}, expected rows {sum(b.values())}\n"
+        f"only in spark: {only_spark}\nonly in expected: {only_ref}"
     )
