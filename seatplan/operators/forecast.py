@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatplan.functions import (
@@ -200,17 +200,35 @@ def program_totals(detail: DataFrame, measures: Iterable[str] = ("new", "returni
     keeps its rows but gets no total; there is no grand total). Ordered by
     program_id and grade as text, NULL written ``nan``, so ``total`` comes last
     within each program.
+
+    The totals are window sums over the detail, and each program's first
+    detail row also emits the total row, so the detail (and everything it was
+    computed from) is evaluated once rather than once per union branch.
     """
     measures = list(measures)
+    cols = detail.columns
+    per_program = Window.partitionBy("program_id")
     zero = F.lit(0).cast("long")
-    totals = (
-        detail.where(F.col("program_id").isNotNull())
-        .groupBy("program_id")
-        .agg(F.min("school").alias("school"), *[F.coalesce(F.sum(m), zero).alias(m) for m in measures])
-        .withColumn("grade", F.lit("total"))
-        .select(*detail.columns)
+    windowed = detail.select(
+        "*",
+        F.min("school").over(per_program).alias("_t_school"),
+        *[F.coalesce(F.sum(m).over(per_program), zero).alias(f"_t_{m}") for m in measures],
+        (F.row_number().over(per_program.orderBy(F.asc_nulls_first("grade"))) == 1).alias("_first"),
+    )
+    totals = {c: F.lit(None) for c in cols}
+    totals.update({"program_id": F.col("program_id"), "school": F.col("_t_school"), "grade": F.lit("total")})
+    totals.update({m: F.col(f"_t_{m}") for m in measures})
+    detail_row = F.struct(*[F.col(c) for c in cols])
+    total_row = F.when(
+        F.col("_first") & F.col("program_id").isNotNull(),
+        F.struct(*[totals[c].cast(detail.schema[c].dataType).alias(c) for c in cols]),
+    )
+    out = (
+        windowed.select(F.explode(F.array(detail_row, total_row)).alias("_row"))
+        .where(F.col("_row").isNotNull())
+        .select("_row.*")
     )
-    return detail.unionByName(totals).orderBy(_as_text("program_id"), _as_text("grade"))
+    return out.orderBy(_as_text("program_id"), _as_text("grade"))
 
 
 def flag_transitioning(
