@@ -7,9 +7,10 @@ with seats is the school-total row; unparsable seats or labels are junk.
 
 Grids arrive as ``workbook, tab, row_idx, cells`` rows (see
 ``seatplan.sources.grid``). The header of each tab is found with one
-aggregate (lowest qualifying ``row_idx`` per workbook and tab) and joined back,
-so the grid is never sorted or shuffled as a whole and a huge tab does not
-land in one task. The school dimension is broadcast after a size check.
+aggregate (lowest qualifying ``row_idx`` per workbook and tab, one row per
+tab) and broadcast back after a size check, so the grid is never sorted or
+shuffled as a whole and a huge tab does not land in one task. The school
+dimension is broadcast the same way.
 """
 
 from __future__ import annotations
@@ -50,8 +51,12 @@ def tab_headers(grid: DataFrame, schools: DataFrame) -> DataFrame:
 def candidate_rows(grid: DataFrame, schools: DataFrame) -> DataFrame:
     """Rows of listed tabs below their header, with label and seats text split out."""
     rows = _listed(grid, schools)
-    headers = tab_headers(grid, schools).where(F.col("header_row").isNotNull()).select(
-        F.col("workbook").alias("_h_workbook"), F.col("tab").alias("_h_tab"), "header_row"
+    # One row per tab: checked for size, then broadcast, so the grid itself is
+    # never shuffled to meet its header.
+    headers = lookup(
+        tab_headers(grid, schools)
+        .where(F.col("header_row").isNotNull())
+        .select(F.col("workbook").alias("_h_workbook"), F.col("tab").alias("_h_tab"), "header_row")
     )
     cond = (rows["workbook"] == headers["_h_workbook"]) & (rows["tab"] == headers["_h_tab"]) & (
         rows["row_idx"] > headers["header_row"]
