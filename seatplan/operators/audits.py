@@ -60,25 +60,35 @@ def unmatched_registration_schools(registrations: DataFrame, schools: DataFrame)
 def roster_quality_by_year(roster: DataFrame, schools: DataFrame) -> DataFrame:
     """Per roster year: rows, students, NULL grades, NULL or unknown schools, exact repeats.
 
-    Exact repeats need a comparison over all columns, so the roster is grouped
-    once by every column (one shuffle, on keys that include the student, so a
-    hot school spreads out); every figure is then taken from those groups.
+    Three aggregation levels, each partially aggregated before its shuffle:
+    exact copies (grouped by every column, so a huge group of identical rows
+    collapses map-side), then per year and student, then per year. Every
+    figure is a sum over the level below, so no distinct-count expansion of
+    the rows is needed.
     """
     known = lookup(schools.select(F.col("school").alias("_known")))
-    cols = roster.columns
-    copies = roster.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = roster.groupBy(*roster.columns).agg(F.count(F.lit(1)).alias("_copies"))
     flagged = copies.join(known, copies["school_name"] == known["_known"], "left")
     n = F.col("_copies")
     zero = F.lit(0).cast("long")
-    return flagged.groupBy("year").agg(
-        F.sum(n).alias("row_count"),
-        F.count_distinct("student_number").alias("students"),
-        F.coalesce(F.sum(F.when(F.col("grade_level").isNull(), n)), zero).alias("null_grade"),
-        F.coalesce(F.sum(F.when(F.col("school_name").isNull(), n)), zero).alias("null_school"),
-        F.coalesce(F.sum(F.when(F.col("school_name").isNotNull() & F.col("_known").isNull(), n)), zero).alias(
-            "unknown_school"
-        ),
-        (F.sum(n) - F.count(F.lit(1))).alias("repeated_rows"),
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), zero)
+
+    per_student = flagged.groupBy("year", "student_number").agg(
+        F.sum(n).alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        rows_where(F.col("grade_level").isNull()).alias("null_grade"),
+        rows_where(F.col("school_name").isNull()).alias("null_school"),
+        rows_where(F.col("school_name").isNotNull() & F.col("_known").isNull()).alias("unknown_school"),
+    )
+    return per_student.groupBy("year").agg(
+        F.sum("rows").alias("row_count"),
+        F.count(F.lit(1)).alias("students"),
+        F.sum("null_grade").alias("null_grade"),
+        F.sum("null_school").alias("null_school"),
+        F.sum("unknown_school").alias("unknown_school"),
+        (F.sum("rows") - F.sum("distinct_rows")).alias("repeated_rows"),
     )
 
 
