@@ -127,3 +127,40 @@ def grade_span_check(roster: DataFrame, budget: DataFrame, schools: DataFrame, y
         F.lit("budget").alias("source"), "school", "program_id", "grade", "grade_low", "grade_high", "rows", "seats"
     )
     return roster_side.unionByName(budget_side).where(outside)
+
+
+def repeat_registrations(registrations: DataFrame) -> DataFrame:
+    """Students with more than one completed registration id.
+
+    Each registration becomes a new-student row, so these students are
+    counted more than once in the forecast. Exact copies of one registration
+    count in ``rows`` but not in ``registrations``.
+    """
+    return (
+        registrations.where(F.col("student_id").isNotNull())
+        .groupBy("student_id")
+        .agg(
+            F.count_distinct("registration_id").alias("registrations"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("school_name").alias("schools"),
+            F.min("registered_at").alias("first_registered_at"),
+            F.max("registered_at").alias("last_registered_at"),
+        )
+        .where(F.col("registrations") > 1)
+    )
+
+
+def latest_intent_responses(responses: DataFrame) -> DataFrame:
+    """Each student's most recent survey answer (latest submission, then highest response id).
+
+    A per-student ``max_by`` aggregate, partially aggregated before the
+    shuffle, so a student who answers very often does not pile up in one task.
+    """
+    cols = responses.columns
+    order = F.struct("submitted_at", "response_id")
+    return (
+        responses.where(F.col("student_id").isNotNull())
+        .groupBy("student_id")
+        .agg(F.max_by(F.struct(*cols), order).alias("_latest"))
+        .select("_latest.*")
+    )

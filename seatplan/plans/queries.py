@@ -312,3 +312,13 @@ def grade_span_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "school_programs"),
         CURRENT_YEAR,
     )
+
+
+def repeat_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students registered more than once (counted more than once as new students)."""
+    return audits.repeat_registrations(_t(spark, tables_dir, "registration_records"))
+
+
+def latest_intent_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's most recent survey answer."""
+    return audits.latest_intent_responses(_t(spark, tables_dir, "intent_responses"))

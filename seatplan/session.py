@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from seatplan import __version__
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -59,6 +61,8 @@ def scoped_path(spark: SparkSession, job: str, *scope: str) -> str:
 
     The same job over the same inputs always maps to the same folder, so a
     rerun replaces its own outputs and a restarted stream finds its checkpoint.
+    The library version is part of the folder, so a new release never resumes
+    state written by an older one.
     """
     key = hashlib.sha1("\x1f".join(scope).encode()).hexdigest()[:12]
-    return os.path.join(work_dir(spark), "seatplan", job, key)
+    return os.path.join(work_dir(spark), "seatplan", f"v{__version__}", job, key)
