@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from seatplan.functions import fail_if
-from seatplan.operators.capacity import derive_capacity_columns, budget_grade_rows
+from seatplan.operators.capacity import budget_grade_rows, derive_capacity_columns
 from seatplan.operators.forecast import new_students, roster_rows_per_student
 from seatplan.schemas import CAPACITY_SCHEMA
 

@@ -17,13 +17,19 @@ from tests.tables import INTENT, REGISTRATIONS, capacity_case, schools
 ROSTER_T = "student_number long, school_name string, grade_level long, year string, changed_at timestamp"
 
 
-def _drop_files(df, folder, parts):
-    """Write ``df`` as ``parts`` Parquet files, one arrival each."""
-    for i, piece in enumerate(df.randomSplit([1.0] * parts, seed=7)):
-        piece.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"_stage{i}"))
-        for name in os.listdir(os.path.join(folder, f"_stage{i}")):
+def _arrive(df, inbox, parts, tag, seed=7):
+    """Land ``df`` in ``inbox`` as ``parts`` Parquet files, one arrival each.
+
+    Each file is written in a staging folder beside the inbox and then moved
+    in, so the stream never sees a half-written file.
+    """
+    staging = inbox + ".staging"
+    for i, piece in enumerate(df.randomSplit([1.0] * parts, seed=seed)):
+        folder = os.path.join(staging, f"{tag}-{i}")
+        piece.coalesce(1).write.parquet(folder)
+        for name in os.listdir(folder):
             if name.endswith(".parquet"):
-                os.rename(os.path.join(folder, f"_stage{i}", name), os.path.join(folder, f"arrival-{i:03d}.parquet"))
+                os.rename(os.path.join(folder, name), os.path.join(inbox, f"{tag}-{i:03d}.parquet"))
 
 
 def _rows(df):
@@ -44,15 +50,11 @@ def test_capacity_stream_resumes_without_recounting(spark, fresh_dir):
     first, second = roster.randomSplit([1.0, 1.0], seed=3)
     inbox, out, ck = (os.path.join(fresh_dir, n) for n in ("inbox", "out", "ck"))
     os.makedirs(inbox)
-    _drop_files(first, inbox, 3)
+    _arrive(first, inbox, 3, "early")
     q = start_capacity_stream(file_stream(spark, inbox, roster.schema, max_files=1), budget, out, ck)
     q.awaitTermination()
     # More rows arrive, including late ones (old change times); restart from the checkpoint.
-    for i, piece in enumerate(second.randomSplit([1.0, 1.0], seed=11)):
-        piece.coalesce(1).write.parquet(os.path.join(fresh_dir, f"stage{i}"))
-        for name in os.listdir(os.path.join(fresh_dir, f"stage{i}")):
-            if name.endswith(".parquet"):
-                os.rename(os.path.join(fresh_dir, f"stage{i}", name), os.path.join(inbox, f"late-{i}.parquet"))
+    _arrive(second, inbox, 2, "late", seed=11)
     q = start_capacity_stream(file_stream(spark, inbox, roster.schema, max_files=1), budget, out, ck)
     q.awaitTermination()
     assert _rows(spark.read.parquet(out)) == _rows(capacity.capacity_report(roster, budget))
@@ -65,7 +67,7 @@ def test_capacity_stream_fails_on_null_grade(spark, fresh_dir):
     roster, budget = _roster_with_times(spark, extra_roster=[(9, "AAA", None, "26-27")])
     inbox = os.path.join(fresh_dir, "inbox")
     os.makedirs(inbox)
-    _drop_files(roster, inbox, 1)
+    _arrive(roster, inbox, 1, "all")
     q = start_capacity_stream(file_stream(spark, inbox, roster.schema), budget, os.path.join(fresh_dir, "o"), os.path.join(fresh_dir, "c"))
     with pytest.raises(PySparkException, match="NULL grade_level"):
         q.awaitTermination()
@@ -79,13 +81,9 @@ def test_new_students_stream_exactly_once(spark, fresh_dir):
     inbox, sink, ck = (os.path.join(fresh_dir, n) for n in ("inbox", "sink", "ck"))
     os.makedirs(inbox)
     first, second = regs.randomSplit([1.0, 1.0], seed=5)
-    _drop_files(first, inbox, 2)
+    _arrive(first, inbox, 2, "first")
     start_new_students_stream(file_stream(spark, inbox, regs.schema, max_files=1), schools(spark), sink, ck).awaitTermination()
-    for i, piece in enumerate([second]):
-        piece.coalesce(1).write.parquet(os.path.join(fresh_dir, "st"))
-        for name in os.listdir(os.path.join(fresh_dir, "st")):
-            if name.endswith(".parquet"):
-                os.rename(os.path.join(fresh_dir, "st", name), os.path.join(inbox, "more.parquet"))
+    _arrive(second, inbox, 1, "more")
     start_new_students_stream(file_stream(spark, inbox, regs.schema), schools(spark), sink, ck).awaitTermination()
     start_new_students_stream(file_stream(spark, inbox, regs.schema), schools(spark), sink, ck).awaitTermination()
     assert _rows(spark.read.parquet(sink)) == _rows(forecast.new_students(regs, schools(spark)))
@@ -99,7 +97,7 @@ def test_intent_counts_stream(spark, fresh_dir):
     intent = spark.createDataFrame(rows + rows[:7], INTENT)
     inbox, out, ck = (os.path.join(fresh_dir, n) for n in ("inbox", "out", "ck"))
     os.makedirs(inbox)
-    _drop_files(intent, inbox, 3)
+    _arrive(intent, inbox, 3, "answers")
     start_intent_counts_stream(file_stream(spark, inbox, intent.schema, max_files=1), roster, out, ck).awaitTermination()
     start_intent_counts_stream(file_stream(spark, inbox, intent.schema), roster, out, ck).awaitTermination()
     assert _rows(spark.read.parquet(out)) == _rows(intent_counts(roster, intent))
