@@ -20,15 +20,22 @@ def intent_counts(roster: DataFrame, responses: DataFrame) -> DataFrame:
     """How survey answers split among rostered respondents, before any filtering.
 
     Each response counts once per roster row of its student (any year). The
-    roster is reduced to rows-per-student before the join, so the count is a
-    sum of multiplicities instead of a pair explosion. Largest first.
+    roster is reduced to rows per student and the survey to answers per
+    student before the join, so the count is a sum of products of
+    multiplicities instead of a pair explosion. Largest first.
     """
     per_student = roster_rows_per_student(roster)
-    answered = responses.where(F.col("student_returning").isNotNull()).select("student_id", "student_returning")
+    # Both sides are collapsed per student before the join, so neither a
+    # student with many roster rows nor one with many submissions is a hot key.
+    answered = (
+        responses.where(F.col("student_returning").isNotNull() & F.col("student_id").isNotNull())
+        .groupBy("student_id", "student_returning")
+        .agg(F.count(F.lit(1)).alias("_answers"))
+    )
     pairs = answered.join(per_student, answered["student_id"] == per_student["student_number"], "inner")
     return (
         pairs.groupBy("student_returning")
-        .agg(F.sum("_roster_rows").alias("count"))
+        .agg(F.sum(F.col("_answers") * F.col("_roster_rows")).alias("count"))
         .orderBy(F.desc("count"), F.asc("student_returning"))
     )
 
