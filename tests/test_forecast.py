@@ -162,3 +162,27 @@ def test_repeat_rows_handles_huge_counts(spark):
     df = spark.createDataFrame([("a", 1), ("b", 10_000), ("c", 4096), ("d", 4097)], "k string, n long")
     got = {r.k: r.c for r in repeat_rows(df, "n", chunk=4096).groupBy("k").count().withColumnRenamed("count", "c").collect()}
     assert got == {"a": 1, "b": 10_000, "c": 4096, "d": 4097}
+
+
+def test_program_totals_equal_their_details(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for pid in [1, 2, 3, None]:
+        for g in rng.sample(["-1", "0", "1", "2", "5", "10", "12", None], 5):
+            rows.append((pid, rng.choice(["AAA", "BBB", None]), g, rng.randint(0, 9), rng.choice([None, rng.randint(0, 9)]), rng.randint(0, 20), rng.choice([None, rng.randint(0, 50)])))
+    detail = spark.createDataFrame(
+        rows, "program_id long, school string, grade string, new long, returning long, total_enrollment long, budgeted_enrollment long"
+    )
+    out = Fc.program_totals(detail).collect()
+    details = [r for r in out if r.grade != "total"]
+    totals = {r.program_id: r for r in out if r.grade == "total"}
+    assert sorted(map(tuple, details), key=str) == sorted(rows, key=str)
+    assert set(totals) == {1, 2, 3}
+    for pid, t in totals.items():
+        mine = [r for r in rows if r[0] == pid]
+        for i, m in enumerate(["new", "returning", "total_enrollment", "budgeted_enrollment"], start=3):
+            assert t[m] == sum(r[i] or 0 for r in mine)
+        schools = [r[1] for r in mine if r[1] is not None]
+        assert t.school == (min(schools) if schools else None)
