@@ -1,10 +1,15 @@
 """Reading spreadsheet tabs exported as headerless CSV files.
 
-Layout: ``<root>/workbook=<workbook>/tab=<tab>/<file>.csv``, one folder per
-tab (the layout Spark's ``partitionBy("workbook", "tab")`` writes, with names
-escaped by Spark), usually holding one file. Each CSV line becomes a
-``workbook, tab, row_idx, cells`` row in the shape of the ``sheet_cells``
-table, ready for ``seatplan.operators.budget``.
+Two layouts are read, one tab per file or folder:
+
+* ``layout="files"``: ``<root>/<workbook>/<tab>.csv``, as a spreadsheet's
+  "download as CSV" saves it; workbook and tab come from the path.
+* ``layout="partitioned"``: ``<root>/workbook=<workbook>/tab=<tab>/*.csv``,
+  as Spark's ``partitionBy("workbook", "tab")`` writes it (names escaped by
+  Spark); a tab folder usually holds one file.
+
+Each CSV line becomes a ``workbook, tab, row_idx, cells`` row in the shape of
+the ``sheet_cells`` table, ready for ``seatplan.operators.budget``.
 
 Row position matters (the header search reads top to bottom), and a DataFrame
 has no order of its own. Files are read with ``multiLine`` so that none is
@@ -15,35 +20,59 @@ it into a 0-based row_idx.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_WIDTH = 26  # columns A..Z
+LAYOUTS = ("files", "partitioned")
+
+
+def _path_segment(path: Column, from_end: int) -> Column:
+    """The ``from_end``-th segment of a file URI counted from the end (1 = file name), decoded.
+
+    File URIs percent-encode names; ``+`` is a literal plus in a path, so it is
+    protected before decoding.
+    """
+    raw = F.element_at(F.split(path, "/"), -from_end)
+    return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
 
 
 def grid_scan(
-    spark: SparkSession, root: str, width: int = DEFAULT_WIDTH, encoding: str = "UTF-8", pattern: str = "*.csv"
+    spark: SparkSession,
+    root: str,
+    width: int = DEFAULT_WIDTH,
+    encoding: str = "UTF-8",
+    pattern: str = "*.csv",
+    layout: str = "partitioned",
 ) -> DataFrame:
     """Read every per-tab CSV export below ``root`` into cell grid rows.
 
     ``width`` is the number of columns read per row; shorter rows are padded
     with NULL and trailing NULL cells are dropped from ``cells``. Empty fields
     read as NULL; the budget extraction treats NULL and blank cells alike.
-    ``pattern`` selects the export files by name.
+    ``pattern`` selects the export files by name; ``layout`` is one of
+    ``"files"`` or ``"partitioned"`` (see the module notes).
     """
+    if layout not in LAYOUTS:
+        raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
     fields = [T.StructField(f"c{i}", T.StringType()) for i in range(width)]
-    fields += [T.StructField("workbook", T.StringType()), T.StructField("tab", T.StringType())]
-    raw = (
+    if layout == "partitioned":
+        fields += [T.StructField("workbook", T.StringType()), T.StructField("tab", T.StringType())]
+    reader = (
         spark.read.schema(T.StructType(fields))
         .option("header", False)
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .option("encoding", encoding)
         .option("pathGlobFilter", pattern)
-        .csv(root)
-        .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_seq"))
     )
+    if layout == "files":
+        reader = reader.option("recursiveFileLookup", True)
+    raw = reader.csv(root).select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_seq"))
+    if layout == "files":
+        stem = F.regexp_replace(_path_segment(F.col("_file"), 1), r"\.[^.]*$", "")
+        raw = raw.withColumns({"workbook": _path_segment(F.col("_file"), 2), "tab": stem})
     cells = F.array(*[F.col(f"c{i}") for i in range(width)])
     # Index of the last non-NULL cell, so a short row stays short.
     last = F.aggregate(

@@ -42,3 +42,16 @@ def test_scan_then_extract(spark, fresh_dir):
     assert rows[("Tab A", 5)] == ["multi\nline note", "3"]
     got = sorted((r.school, r.grade, r.budgeted_enrollment) for r in extract_budget_grid(grid, schools(spark)).collect() if r.grade is not None)
     assert got == [("AAA", -1.0, 24), ("BBB", 6.0, 400)]
+
+
+def test_plain_download_layout(spark, fresh_dir):
+    # Made-up workbook and tab names with spaces, dots, a plus and a non-ASCII letter.
+    names = [("Plan 26-27 rev 1", "VP Elem."), ("Plan 26-27 rev 1", "Online K-12"), ("Plan+2", "Año 1")]
+    for w, t in names:
+        os.makedirs(os.path.join(fresh_dir, w), exist_ok=True)
+        with open(os.path.join(fresh_dir, w, f"{t}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("Grade,Budgeted Enrollment\n" + "\n".join(f"{g},{10 + g}" for g in range(5)) + "\n")
+    got = grid_scan(spark, fresh_dir, width=3, layout="files").collect()
+    assert {(r.workbook, r.tab) for r in got} == set(names)
+    for r in got:
+        assert r.cells == (["Grade", "Budgeted Enrollment"] if r.row_idx == 0 else [str(r.row_idx - 1), str(9 + r.row_idx)])
