@@ -18,4 +18,4 @@ Layout:
   answer split of the intent survey and the new-student feed.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

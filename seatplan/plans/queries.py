@@ -22,7 +22,13 @@ from seatplan.plans import jobs
 from seatplan.schemas import CAPACITY_SCHEMA, NEW_STUDENTS_SCHEMA
 from seatplan.session import scoped_path
 from seatplan.sources.tables import read_table
-from seatplan.streaming import file_stream, start_capacity_stream, start_intent_counts_stream, start_new_students_stream
+from seatplan.streaming import (
+    file_stream,
+    read_latest,
+    start_capacity_stream,
+    start_intent_counts_stream,
+    start_new_students_stream,
+)
 
 CURRENT_YEAR = "26-27"
 PRIOR_YEAR = "25-26"
@@ -112,7 +118,7 @@ def capacity_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         year=CURRENT_YEAR,
     )
     query.awaitTermination()
-    return spark.read.schema(CAPACITY_SCHEMA).parquet(os.path.join(out, "report")).orderBy(
+    return read_latest(spark, os.path.join(out, "report"), CAPACITY_SCHEMA).orderBy(
         F.asc_nulls_last("school_name"), F.asc_nulls_last("grade_level")
     )
 
@@ -286,7 +292,7 @@ def intent_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         stream, _t(spark, tables_dir, "roster_rows"), os.path.join(out, "counts"), os.path.join(out, "checkpoint")
     )
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(out, "counts")).orderBy(F.desc("count"), F.asc("student_returning"))
+    return read_latest(spark, os.path.join(out, "counts")).orderBy(F.desc("count"), F.asc("student_returning"))
 
 
 def survey_grade_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

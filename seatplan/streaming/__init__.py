@@ -7,9 +7,10 @@ counted twice. No watermark is set: late rows count whenever they arrive.
 
 from seatplan.streaming.jobs import (
     file_stream,
+    read_latest,
     start_capacity_stream,
     start_intent_counts_stream,
     start_new_students_stream,
 )
 
-__all__ = ["file_stream", "start_capacity_stream", "start_intent_counts_stream", "start_new_students_stream"]
+__all__ = ["file_stream", "read_latest", "start_capacity_stream", "start_intent_counts_stream", "start_new_students_stream"]

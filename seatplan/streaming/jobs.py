@@ -29,6 +29,33 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def _publish_batch(report: DataFrame, output_path: str, epoch_id: int) -> None:
+    """Write one batch's full result as partition ``batch_id=<epoch_id>`` of ``output_path``.
+
+    Dynamic partition overwrite commits the partition only when it is
+    complete and replaces only that partition, so a replayed batch rewrites
+    itself and readers never see a half-written result.
+    """
+    (
+        report.withColumn("batch_id", F.lit(epoch_id).cast("long"))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(output_path)
+    )
+
+
+def read_latest(spark: SparkSession, output_path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The result most recently published by a republishing stream at ``output_path``."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+    published = reader.parquet(output_path)
+    latest = published.agg(F.max("batch_id").alias("_latest"))
+    return published.join(latest, published["batch_id"] == latest["_latest"], "left_semi").drop("batch_id")
+
+
 def start_capacity_stream(
     roster_stream: DataFrame,
     budget: DataFrame,
@@ -41,8 +68,9 @@ def start_capacity_stream(
 
     Roster rows of the year are counted per school and grade in the
     streaming state (one small row per group); after each batch the whole
-    report is rebuilt from those counts and the budget, and republished. A
-    roster row of the year with a NULL grade fails the query when it arrives.
+    report is rebuilt from those counts and the budget, and published as a
+    new ``batch_id`` partition (read the current one with :func:`read_latest`).
+    A roster row of the year with a NULL grade fails the query when it arrives.
     """
     checked = roster_stream.where(
         fail_if((F.col("year") == F.lit(year)) & F.col("grade_level").isNull(), f"roster {year}: a row has a NULL grade_level")
@@ -59,8 +87,7 @@ def start_capacity_stream(
         joined = grades.join(batch, cond, "left").select(
             grades["school_name"], grades["grade_level"], "student_count", "budgeted_enrollment", "program_id"
         )
-        report = derive_capacity_columns(joined, F.lit(year)).to(CAPACITY_SCHEMA)
-        report.coalesce(1).write.mode("overwrite").parquet(output_path)
+        _publish_batch(derive_capacity_columns(joined, F.lit(year)).to(CAPACITY_SCHEMA), output_path, epoch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now).start()
@@ -75,6 +102,9 @@ def start_intent_counts_stream(
 ) -> StreamingQuery:
     """Keep the answer split of rostered respondents at ``output_path`` current.
 
+    Each batch publishes the full split as a new ``batch_id`` partition (read
+    the current one with :func:`read_latest`).
+
     The fixed roster is reduced once to rows per student and checkpointed, so
     each batch joins against that small table instead of re-reading the roster.
     """
@@ -87,7 +117,7 @@ def start_intent_counts_stream(
     )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(output_path)
+        _publish_batch(batch, output_path, epoch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now).start()

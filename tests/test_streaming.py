@@ -11,7 +11,13 @@ from pyspark.errors import PySparkException
 
 from seatplan.operators import capacity, forecast
 from seatplan.operators.audits import intent_counts
-from seatplan.streaming import file_stream, start_capacity_stream, start_intent_counts_stream, start_new_students_stream
+from seatplan.streaming import (
+    file_stream,
+    read_latest,
+    start_capacity_stream,
+    start_intent_counts_stream,
+    start_new_students_stream,
+)
 from tests.tables import INTENT, REGISTRATIONS, capacity_case, schools
 
 ROSTER_T = "student_number long, school_name string, grade_level long, year string, changed_at timestamp"
@@ -57,10 +63,10 @@ def test_capacity_stream_resumes_without_recounting(spark, fresh_dir):
     _arrive(second, inbox, 2, "late", seed=11)
     q = start_capacity_stream(file_stream(spark, inbox, roster.schema, max_files=1), budget, out, ck)
     q.awaitTermination()
-    assert _rows(spark.read.parquet(out)) == _rows(capacity.capacity_report(roster, budget))
+    assert _rows(read_latest(spark, out)) == _rows(capacity.capacity_report(roster, budget))
     # A restart with nothing new changes nothing.
     start_capacity_stream(file_stream(spark, inbox, roster.schema), budget, out, ck).awaitTermination()
-    assert _rows(spark.read.parquet(out)) == _rows(capacity.capacity_report(roster, budget))
+    assert _rows(read_latest(spark, out)) == _rows(capacity.capacity_report(roster, budget))
 
 
 def test_capacity_stream_fails_on_null_grade(spark, fresh_dir):
@@ -100,4 +106,4 @@ def test_intent_counts_stream(spark, fresh_dir):
     _arrive(intent, inbox, 3, "answers")
     start_intent_counts_stream(file_stream(spark, inbox, intent.schema, max_files=1), roster, out, ck).awaitTermination()
     start_intent_counts_stream(file_stream(spark, inbox, intent.schema), roster, out, ck).awaitTermination()
-    assert _rows(spark.read.parquet(out)) == _rows(intent_counts(roster, intent))
+    assert _rows(read_latest(spark, out)) == _rows(intent_counts(roster, intent))
