@@ -1,13 +1,13 @@
 """One entry point per query: ``fn(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` holds the stored tables as ``<name>.parquet`` (see
-``seatplan.sources.tables``). Parameters such as the academic year take the
-values the jobs run with today; the operator functions in
-``seatplan.operators`` take them as arguments for other years.
+``seatplan.sources.tables``). Year-bound queries take keyword-only ``year``
+(and, for budget loads, ``prior_year``) parameters whose defaults are the
+years the jobs run with today.
 
 Queries that publish or stream write under the session's shared work folder
-(``spark.checkpoint.dir``), in a folder fixed by the job and ``tables_dir``,
-and return what they wrote, read back.
+(``spark.checkpoint.dir``), in a folder fixed by the job, ``tables_dir`` and
+the years, and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -41,26 +41,26 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # --- capacity -----------------------------------------------------------------
 
 
-def capacity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seats filled and remaining per budgeted school and grade, current year."""
-    return capacity.capacity_report(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "budget_rows"), CURRENT_YEAR)
+def capacity_report(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """Seats filled and remaining per budgeted school and grade of ``year``."""
+    return capacity.capacity_report(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "budget_rows"), year)
 
 
-def capacity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-line totals of the current year's capacity report."""
-    rows = capacity.capacity_rows(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "budget_rows"), CURRENT_YEAR)
-    return capacity.capacity_summary(rows, CURRENT_YEAR)
+def capacity_summary(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """One-line totals of the capacity report of ``year``."""
+    rows = capacity.capacity_rows(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "budget_rows"), year)
+    return capacity.capacity_summary(rows, year)
 
 
-def roster_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Roster rows per school and grade of the current year, budgeted or not."""
-    counts = capacity.roster_counts(_t(spark, tables_dir, "roster_rows"), CURRENT_YEAR)
-    return counts.select("school_name", "grade_level", F.lit(CURRENT_YEAR).alias("year"), "student_count")
+def roster_counts(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """Roster rows per school and grade of ``year``, budgeted or not."""
+    counts = capacity.roster_counts(_t(spark, tables_dir, "roster_rows"), year)
+    return counts.select("school_name", "grade_level", F.lit(year).alias("year"), "student_count")
 
 
-def unbudgeted_roster_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current-year roster groups with no budget row (missing from the report)."""
-    return capacity.unbudgeted_roster_groups(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "budget_rows"), CURRENT_YEAR)
+def unbudgeted_roster_groups(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """Roster groups of ``year`` with no budget row (missing from the report)."""
+    return capacity.unbudgeted_roster_groups(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "budget_rows"), year)
 
 
 def capacity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,54 +68,54 @@ def capacity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capacity.capacity_history(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "budget_rows"))
 
 
-def capacity_distinct_students(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current year's capacity report counting distinct students."""
+def capacity_distinct_students(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """The capacity report of ``year`` counting distinct students."""
     return capacity.capacity_report(
-        _t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "budget_rows"), CURRENT_YEAR, distinct_students=True
+        _t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "budget_rows"), year, distinct_students=True
     )
 
 
-def school_capacity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-school roll-up of the current year's capacity report."""
-    return capacity.school_capacity_totals(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "budget_rows"), CURRENT_YEAR)
+def school_capacity_totals(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """Per-school roll-up of the capacity report of ``year``."""
+    return capacity.school_capacity_totals(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "budget_rows"), year)
 
 
-def _refresh(spark: SparkSession, tables_dir: str, with_audit: bool):
-    out = scoped_path(spark, "capacity_refresh", tables_dir)
+def _refresh(spark: SparkSession, tables_dir: str, year: str, with_audit: bool):
+    out = scoped_path(spark, "capacity_refresh", tables_dir, year)
     result = jobs.refresh_capacity(
         _t(spark, tables_dir, "roster_rows"),
         _t(spark, tables_dir, "budget_rows"),
         snapshot_path=os.path.join(out, "snapshot_csv"),
         table_path=os.path.join(out, "budgeted_enrollment_capacity"),
-        year=CURRENT_YEAR,
+        year=year,
         audit_path=os.path.join(out, "upload_audit") if with_audit else None,
     )
     return out, result
 
 
-def capacity_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly job: publish the current capacity report; returns the written table."""
-    _, result = _refresh(spark, tables_dir, with_audit=False)
+def capacity_refresh(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """Hourly job: publish the capacity report of ``year``; returns the written table."""
+    _, result = _refresh(spark, tables_dir, year, with_audit=False)
     return spark.read.schema(CAPACITY_SCHEMA).parquet(result.table_path)
 
 
-def capacity_upload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the capacity report with an audit record; returns the audit records."""
-    out, _ = _refresh(spark, tables_dir, with_audit=True)
+def capacity_upload_audit(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """Publish the capacity report of ``year`` with an audit record; returns the audit records."""
+    out, _ = _refresh(spark, tables_dir, year, with_audit=True)
     return spark.read.parquet(os.path.join(out, "upload_audit"))
 
 
-def capacity_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Capacity report kept current from the roster read as a stream; returns the published report."""
+def capacity_report_stream(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """Capacity report of ``year`` kept current from the roster read as a stream; returns the published report."""
     roster = _t(spark, tables_dir, "roster_rows")
-    out = scoped_path(spark, "capacity_report_stream", tables_dir)
+    out = scoped_path(spark, "capacity_report_stream", tables_dir, year)
     stream = file_stream(spark, tables_dir, roster.schema, pattern="roster_rows.parquet")
     query = start_capacity_stream(
         stream,
         _t(spark, tables_dir, "budget_rows"),
         output_path=os.path.join(out, "report"),
         checkpoint_path=os.path.join(out, "checkpoint"),
-        year=CURRENT_YEAR,
+        year=year,
     )
     query.awaitTermination()
     return read_latest(spark, os.path.join(out, "report"), CAPACITY_SCHEMA).orderBy(
@@ -130,16 +130,16 @@ def _grid(spark: SparkSession, tables_dir: str):
     return _t(spark, tables_dir, "sheet_cells"), _t(spark, tables_dir, "school_programs")
 
 
-def extract_budget_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tidy budget rows from all exported workbooks, for the current year, by program and grade."""
+def extract_budget_grid(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """Tidy budget rows from all exported workbooks, tagged ``year``, by program and grade."""
     grid, schools = _grid(spark, tables_dir)
-    return budget.sort_budget(budget.extract_budget_grid(grid, schools, CURRENT_YEAR))
+    return budget.sort_budget(budget.extract_budget_grid(grid, schools, year))
 
 
-def budget_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def budget_summary(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
     """Rows, grade-level seats and school-total seats of the extract."""
     grid, schools = _grid(spark, tables_dir)
-    return budget.budget_summary(budget.extract_budget_grid(grid, schools, CURRENT_YEAR))
+    return budget.budget_summary(budget.extract_budget_grid(grid, schools, year))
 
 
 def budget_tab_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,11 +160,11 @@ def grade_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return budget.grade_label_audit(grid, schools)
 
 
-def budget_load_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dry run of the budget load: changed seats per program and grade."""
+def budget_load_diff(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """Dry run of the budget load of ``year``: changed seats per program and grade."""
     grid, schools = _grid(spark, tables_dir)
-    extract = budget.extract_budget_grid(grid, schools, CURRENT_YEAR)
-    return budget.budget_load_diff(_t(spark, tables_dir, "budget_rows"), extract, CURRENT_YEAR)
+    extract = budget.extract_budget_grid(grid, schools, year)
+    return budget.budget_load_diff(_t(spark, tables_dir, "budget_rows"), extract, year)
 
 
 def budget_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,17 +172,19 @@ def budget_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return budget.budget_by_year(_t(spark, tables_dir, "budget_rows"))
 
 
-def backfill_budget_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Migrate a copy of the stored budget: untagged rows get the prior year."""
-    out = scoped_path(spark, "backfill_budget_years", tables_dir)
-    return jobs.migrate_budget_table(_t(spark, tables_dir, "budget_rows"), os.path.join(out, "budgeted_enrollment"), PRIOR_YEAR)
+def backfill_budget_years(spark: SparkSession, tables_dir: str, *, prior_year: str = PRIOR_YEAR) -> DataFrame:
+    """Migrate a copy of the stored budget: untagged rows get ``prior_year``."""
+    out = scoped_path(spark, "backfill_budget_years", tables_dir, prior_year)
+    return jobs.migrate_budget_table(_t(spark, tables_dir, "budget_rows"), os.path.join(out, "budgeted_enrollment"), prior_year)
 
 
-def annual_budget_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yearly load of the workbooks into a copy of the stored budget; returns the whole new table."""
+def annual_budget_load(
+    spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR, prior_year: str = PRIOR_YEAR
+) -> DataFrame:
+    """Load the workbooks as ``year`` into a copy of the stored budget; returns the whole new table."""
     grid, schools = _grid(spark, tables_dir)
-    table_path = os.path.join(scoped_path(spark, "annual_budget_load", tables_dir), "budgeted_enrollment")
-    jobs.load_budget_year(grid, schools, table_path, CURRENT_YEAR, PRIOR_YEAR, stored=_t(spark, tables_dir, "budget_rows"))
+    table_path = os.path.join(scoped_path(spark, "annual_budget_load", tables_dir, year, prior_year), "budgeted_enrollment")
+    jobs.load_budget_year(grid, schools, table_path, year, prior_year, stored=_t(spark, tables_dir, "budget_rows"))
     return jobs.read_budget_table(spark, table_path)
 
 
@@ -204,13 +206,13 @@ def returning_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _returning(spark, tables_dir)
 
 
-def returning_students_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Returning respondents matched against the prior year's roster only, once each."""
+def returning_students_by_year(spark: SparkSession, tables_dir: str, *, year: str = PRIOR_YEAR) -> DataFrame:
+    """Returning respondents matched against the roster of ``year`` only, once each."""
     return forecast.returning_students_by_year(
         _t(spark, tables_dir, "roster_rows"),
         _t(spark, tables_dir, "intent_responses"),
         _t(spark, tables_dir, "school_programs"),
-        PRIOR_YEAR,
+        year,
     )
 
 
@@ -230,15 +232,15 @@ def incoming_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.incoming_students(_new(spark, tables_dir), _returning(spark, tables_dir))
 
 
-def forecast_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New and returning counts per program and grade beside budgeted seats."""
+def forecast_detail(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """New and returning counts per program and grade beside the budgeted seats of ``year``."""
     incoming = forecast.incoming_students(_new(spark, tables_dir), _returning(spark, tables_dir))
-    return forecast.forecast_detail(incoming, _t(spark, tables_dir, "school_programs"), _t(spark, tables_dir, "budget_rows"), CURRENT_YEAR)
+    return forecast.forecast_detail(incoming, _t(spark, tables_dir, "school_programs"), _t(spark, tables_dir, "budget_rows"), year)
 
 
-def enrollment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrollment_forecast(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
     """The forecast with a total row per program."""
-    return forecast.program_totals(forecast_detail(spark, tables_dir))
+    return forecast.program_totals(forecast_detail(spark, tables_dir, year=year))
 
 
 def flag_transitioning(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,13 +312,13 @@ def roster_quality_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.roster_quality_by_year(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "school_programs"))
 
 
-def grade_span_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current-year roster groups and budget rows outside the grades their school serves."""
+def grade_span_check(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """Roster groups and budget rows of ``year`` outside the grades their school serves."""
     return audits.grade_span_check(
         _t(spark, tables_dir, "roster_rows"),
         _t(spark, tables_dir, "budget_rows"),
         _t(spark, tables_dir, "school_programs"),
-        CURRENT_YEAR,
+        year,
     )
 
 
