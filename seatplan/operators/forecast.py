@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatplan.functions import (
@@ -54,7 +54,7 @@ def roster_rows_per_student(roster: DataFrame, year: str | None = None) -> DataF
     )
 
 
-def plans_to_return(answer: str = "student_returning", destination: str = "school_attending"):
+def plans_to_return(answer: str = "student_returning", destination: str = "school_attending") -> Column:
     """``Yes``, or ``Maybe`` with a destination that is neither NULL nor ``TBD``."""
     a, d = F.col(answer), F.col(destination)
     return (a == "Yes") | ((a == "Maybe") & d.isNotNull() & (d != "TBD"))
@@ -187,7 +187,7 @@ def forecast_detail(incoming: DataFrame, schools: DataFrame, budget: DataFrame,
     )
 
 
-def _as_text(c: str):
+def _as_text(c: str) -> Column:
     """Sort key: the value as text, NULL written ``nan``."""
     return F.coalesce(F.col(c).cast("string"), F.lit("nan"))
 

@@ -24,6 +24,9 @@ from seatplan.sources.sinks import overwrite_table, staged_replace, write_csv_sn
 
 log = logging.getLogger("seatplan")
 
+# Name of the CSV file inside the snapshot folder.
+SNAPSHOT_FILE = "budgeted_enrollment_capacity.csv"
+
 
 @dataclass(frozen=True)
 class RefreshResult:
@@ -60,7 +63,8 @@ def refresh_capacity(
 
     1. The report is computed and checkpointed; a NULL roster grade or NULL
        seats raise here, before anything is written.
-    2. A CSV snapshot (one header line, no index) is written unless the
+    2. A CSV snapshot (one header line, no index) is written as
+       ``<snapshot_path>/budgeted_enrollment_capacity.csv`` unless the
        report is empty.
     3. The table at ``table_path`` is replaced with the declared 8 columns,
        also when the report is empty.
@@ -72,7 +76,7 @@ def refresh_capacity(
     totals = _report_totals(report)
     written = False
     if totals["rows"] > 0:
-        written = write_csv_snapshot(report.to(CAPACITY_SCHEMA), snapshot_path)
+        written = write_csv_snapshot(report.to(CAPACITY_SCHEMA), snapshot_path, SNAPSHOT_FILE)
     overwrite_table(report, table_path, CAPACITY_SCHEMA)
     log.info(
         "capacity %s: %s grade rows, %s students, %s budgeted seats",

@@ -8,16 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_csv_snapshot(df: DataFrame, path: str) -> bool:
+def write_csv_snapshot(df: DataFrame, path: str, file_name: str | None = None) -> bool:
     """Write ``df`` as one CSV file with a header line and no index; skip an empty frame.
 
     Meant for bounded reports (one row per school and grade): the rows are
-    gathered into one task so that the file has exactly one header. Returns
+    gathered into one task so that the file has exactly one header. With
+    ``file_name`` the part file this write produced is renamed to
+    ``<path>/<file_name>``, a stable name for downstream readers. Returns
     whether a snapshot was written.
     """
     if df.isEmpty():
         return False
     df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    if file_name:
+        spark = df.sparkSession
+        folder, fs = _fs_path(spark, path)
+        parts = [st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            raise OSError(f"expected one CSV part in {path}, found {len(parts)}")
+        target, _ = _fs_path(spark, f"{path.rstrip('/')}/{file_name}")
+        if not fs.rename(parts[0], target):
+            raise OSError(f"could not name the snapshot {file_name} in {path}")
     return True
 
 

@@ -14,8 +14,8 @@ from tests.tables import capacity_case
 
 
 def _csv_lines(path):
-    files = glob.glob(os.path.join(path, "part-*.csv"))
-    assert len(files) == 1
+    files = glob.glob(os.path.join(path, "*.csv"))
+    assert [os.path.basename(f) for f in files] == ["budgeted_enrollment_capacity.csv"]
     with open(files[0]) as fh:
         return fh.read().splitlines()
 
