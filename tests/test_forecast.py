@@ -186,3 +186,15 @@ def test_program_totals_equal_their_details(spark):
             assert t[m] == sum(r[i] or 0 for r in mine)
         schools = [r[1] for r in mine if r[1] is not None]
         assert t.school == (min(schools) if schools else None)
+
+
+def test_hot_student_repeats_exactly(spark):
+    # One made-up student holds thousands of roster rows; each response must repeat once per row.
+    roster = spark.createDataFrame([(7, "AAA", 3, "25-26")] * 9000 + [(8, "AAA", 3, "25-26")], ROSTER)
+    intent = spark.createDataFrame(
+        [(1, 7, "a", "3rd Grade", 1, "Yes", None, "web", T0), (2, 7, "a", "3rd Grade", 1, "Yes", None, "web", T0), (3, 8, "b", "TK", 1, "Yes", None, "web", T0)],
+        INTENT,
+    )
+    got = Fc.returning_students(roster, intent, schools(spark)).groupBy("response_id").count().collect()
+    assert {r.response_id: r["count"] for r in got} == {1: 9000, 2: 9000, 3: 1}
+    assert [tuple(r) for r in intent_counts(roster, intent).collect()] == [("Yes", 18001)]

@@ -37,3 +37,11 @@ def test_roster_scan_is_pruned_and_filtered(spark, data_root, name):
     for line in roster_scans:
         assert "EqualTo(year,26-27)" in line
         assert "course_name" not in line and "teacher_number" not in line
+
+
+def test_roster_is_aggregated_before_it_is_shuffled(spark, data_root):
+    plan = queries.capacity_report(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(school_name" in line)
+    # The map-side partial count sits below (after) the roster's exchange.
+    assert any("partial_count" in line for line in lines[exchange + 1 :])
