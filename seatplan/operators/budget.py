@@ -108,9 +108,7 @@ def budget_tab_check(grid: DataFrame, schools: DataFrame, with_counts: bool = Tr
     pairs = workbooks.select("workbook", F.explode(listed.scalar()).alias("t")).select(
         "workbook", F.col("t.tab").alias("tab"), F.col("t.school").alias("school")
     )
-    present = _listed(grid, schools).groupBy("workbook", "tab").agg(
-        F.min(F.when(is_header_row("cells"), F.col("row_idx"))).alias("header_row"),
-    ).withColumn("_present", F.lit(True))
+    present = tab_headers(grid, schools).withColumn("_present", F.lit(True))
     out = pairs.join(present, ["workbook", "tab"], "left")
     if with_counts:
         kept = kept_rows(grid, schools).groupBy("workbook", "tab").agg(F.count(F.lit(1)).alias("kept_rows"))
