@@ -40,14 +40,19 @@ class RefreshResult:
     table_path: str
 
 
+def _checksum():
+    """Order-free content fingerprint of capacity rows: the sum of row hashes."""
+    row_hash = F.xxhash64(*CAPACITY_SCHEMA.fieldNames()).cast("decimal(20,0)")
+    return F.coalesce(F.sum(row_hash), F.lit(0).cast("decimal(30,0)"))
+
+
 def _report_totals(report: DataFrame):
     zero = F.lit(0).cast("long")
     return report.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum("student_count"), zero).alias("students"),
         F.coalesce(F.sum("budgeted_enrollment"), zero).alias("seats"),
-        # Order-free content fingerprint of the published rows.
-        F.coalesce(F.sum(F.xxhash64(*CAPACITY_SCHEMA.fieldNames()).cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)")).alias("checksum"),
+        _checksum().alias("checksum"),
     ).first()
 
 
@@ -89,24 +94,26 @@ def refresh_capacity(
         year, totals["rows"], totals["students"], totals["seats"], totals["checksum"], written, snapshot_path, table_path
     )
     if audit_path:
-        write_upload_audit(report, result, audit_path)
+        published = roster.sparkSession.read.schema(CAPACITY_SCHEMA).parquet(table_path)
+        write_upload_audit(published, result, audit_path)
     return result
 
 
-def upload_audit_record(report: DataFrame, result: RefreshResult) -> DataFrame:
+def upload_audit_record(published: DataFrame, result: RefreshResult) -> DataFrame:
     """One audit row describing a published capacity snapshot.
 
-    The figures are recomputed from the published rows by Spark, so the
-    record vouches for what was written, not for what the job meant to write.
+    ``published`` is the table as read back after the write, so the figures
+    vouch for what was written, not for what the job meant to write; a
+    checksum differing from ``result.checksum`` would reveal a bad write.
     """
     zero = F.lit(0).cast("long")
-    return report.agg(
+    return published.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum("student_count"), zero).alias("students"),
         F.coalesce(F.sum("budgeted_enrollment"), zero).alias("budgeted_seats"),
         F.count(F.when(F.col("seats_remaining") < 0, F.lit(1))).alias("over_budget_rows"),
         F.count(F.when(F.col("percent_of_seats_filled").isNull(), F.lit(1))).alias("zero_budget_rows"),
-        F.coalesce(F.sum(F.xxhash64(*CAPACITY_SCHEMA.fieldNames()).cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)")).alias("checksum"),
+        _checksum().alias("checksum"),
     ).select(
         F.current_timestamp().alias("published_at"),
         F.lit(result.year).alias("year"),
@@ -122,8 +129,9 @@ def upload_audit_record(report: DataFrame, result: RefreshResult) -> DataFrame:
     )
 
 
-def write_upload_audit(report: DataFrame, result: RefreshResult, audit_path: str) -> None:
-    upload_audit_record(report, result).coalesce(1).write.mode("append").parquet(audit_path)
+def write_upload_audit(published: DataFrame, result: RefreshResult, audit_path: str) -> None:
+    """Append the audit record of one published snapshot to ``audit_path``."""
+    upload_audit_record(published, result).coalesce(1).write.mode("append").parquet(audit_path)
 
 
 def load_budget_year(
