@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from seatplan.functions import budget_grade, has_value, is_blank, parse_number, strip_text
 from seatplan.operators.common import lookup
+from seatplan.session import work_dir
 
 BUDGET_COLUMNS = ["grade", "budgeted_enrollment", "school", "program_id", "year"]
 HEADER_GRADE = "Grade"
@@ -48,15 +49,21 @@ def tab_headers(grid: DataFrame, schools: DataFrame) -> DataFrame:
     )
 
 
-def candidate_rows(grid: DataFrame, schools: DataFrame) -> DataFrame:
-    """Rows of listed tabs below their header, with label and seats text split out."""
+def candidate_rows(grid: DataFrame, schools: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Rows of listed tabs below their header, with label and seats text split out.
+
+    ``headers`` (from :func:`tab_headers` or :func:`checked_headers`) is
+    computed here when not given.
+    """
     rows = _listed(grid, schools)
+    if headers is None:
+        headers = tab_headers(grid, schools)
     # One row per tab: checked for size, then broadcast, so the grid itself is
     # never shuffled to meet its header.
     headers = lookup(
-        tab_headers(grid, schools)
-        .where(F.col("header_row").isNotNull())
-        .select(F.col("workbook").alias("_h_workbook"), F.col("tab").alias("_h_tab"), "header_row")
+        headers.where(F.col("header_row").isNotNull()).select(
+            F.col("workbook").alias("_h_workbook"), F.col("tab").alias("_h_tab"), "header_row"
+        )
     )
     cond = (rows["workbook"] == headers["_h_workbook"]) & (rows["tab"] == headers["_h_tab"]) & (
         rows["row_idx"] > headers["header_row"]
@@ -72,14 +79,14 @@ def candidate_rows(grid: DataFrame, schools: DataFrame) -> DataFrame:
     )
 
 
-def kept_rows(grid: DataFrame, schools: DataFrame) -> DataFrame:
+def kept_rows(grid: DataFrame, schools: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Candidate rows that the extraction keeps, with grade and seats parsed.
 
     Seats must be a plain number (truncated toward zero). A blank label is a
     school total (grade NULL); another label must give a grade, else the row
     is dropped.
     """
-    rows = candidate_rows(grid, schools).select(
+    rows = candidate_rows(grid, schools, headers).select(
         "*",
         parse_number("seats_text").alias("budgeted_enrollment"),
         is_blank("label").alias("_blank"),
@@ -96,7 +103,9 @@ def kept_rows(grid: DataFrame, schools: DataFrame) -> DataFrame:
     )
 
 
-def budget_tab_check(grid: DataFrame, schools: DataFrame, with_counts: bool = True) -> DataFrame:
+def budget_tab_check(
+    grid: DataFrame, schools: DataFrame, with_counts: bool = True, headers: DataFrame | None = None
+) -> DataFrame:
     """For every workbook in the grid and every listed school tab: is the tab there,
     where is its header, and how many rows the extraction keeps from it.
 
@@ -108,10 +117,12 @@ def budget_tab_check(grid: DataFrame, schools: DataFrame, with_counts: bool = Tr
     pairs = workbooks.select("workbook", F.explode(listed.scalar()).alias("t")).select(
         "workbook", F.col("t.tab").alias("tab"), F.col("t.school").alias("school")
     )
-    present = tab_headers(grid, schools).withColumn("_present", F.lit(True))
+    if headers is None:
+        headers = tab_headers(grid, schools)
+    present = headers.withColumn("_present", F.lit(True))
     out = pairs.join(present, ["workbook", "tab"], "left")
     if with_counts:
-        kept = kept_rows(grid, schools).groupBy("workbook", "tab").agg(F.count(F.lit(1)).alias("kept_rows"))
+        kept = kept_rows(grid, schools, headers).groupBy("workbook", "tab").agg(F.count(F.lit(1)).alias("kept_rows"))
         out = out.join(kept, ["workbook", "tab"], "left")
     else:
         out = out.withColumn("kept_rows", F.lit(None).cast("long"))
@@ -127,13 +138,19 @@ def budget_tab_check(grid: DataFrame, schools: DataFrame, with_counts: bool = Tr
     )
 
 
-def validate_grid(grid: DataFrame, schools: DataFrame, max_reported: int = 20) -> None:
-    """Raise if any workbook lacks a listed tab or a tab lacks its header.
+def checked_headers(grid: DataFrame, schools: DataFrame, max_reported: int = 20) -> DataFrame:
+    """The per-tab header table, after checking that every workbook has every
+    listed tab and every tab its header; raises otherwise.
 
-    Only up to ``max_reported`` failing (workbook, tab) pairs reach the driver.
+    The table (one row per workbook and listed tab) is computed once and
+    checkpointed, so the check, the broadcast size check and the extraction
+    all reuse it instead of scanning the grid again. Only up to
+    ``max_reported`` failing (workbook, tab) pairs reach the driver.
     """
+    work_dir(grid.sparkSession)
+    headers = tab_headers(grid, schools).checkpoint(eager=True)
     bad = (
-        budget_tab_check(grid, schools, with_counts=False)
+        budget_tab_check(grid, schools, with_counts=False, headers=headers)
         .where(~F.col("ok"))
         .select("workbook", "tab", "present")
         .limit(max_reported)
@@ -142,6 +159,12 @@ def validate_grid(grid: DataFrame, schools: DataFrame, max_reported: int = 20) -
     if bad:
         detail = "; ".join(f"{r.workbook} / {r.tab}: {'no header' if r.present else 'tab missing'}" for r in bad)
         raise ValueError(f"budget workbook check failed: {detail}")
+    return headers
+
+
+def validate_grid(grid: DataFrame, schools: DataFrame, max_reported: int = 20) -> None:
+    """Raise if any workbook lacks a listed tab or a tab lacks its header."""
+    checked_headers(grid, schools, max_reported)
 
 
 def extract_budget_grid(grid: DataFrame, schools: DataFrame, year: str = "26-27", validate: bool = True) -> DataFrame:
@@ -151,9 +174,8 @@ def extract_budget_grid(grid: DataFrame, schools: DataFrame, year: str = "26-27"
     repeat in the result. With ``validate`` (the default) a missing listed tab
     or header raises before anything is returned.
     """
-    if validate:
-        validate_grid(grid, schools)
-    return kept_rows(grid, schools).select(
+    headers = checked_headers(grid, schools) if validate else None
+    return kept_rows(grid, schools, headers).select(
         "grade", "budgeted_enrollment", "school", "program_id", F.lit(year).alias("year")
     )
 

@@ -160,8 +160,8 @@ def load_budget_year(
     """
     spark = grid.sparkSession
     work_dir(spark)
-    budget_ops.validate_grid(grid, schools)
-    extract = budget_ops.extract_budget_grid(grid, schools, load_year, validate=False).to(BUDGET_SCHEMA).checkpoint(eager=True)
+    # Raises on a missing tab or header before anything is computed or written.
+    extract = budget_ops.extract_budget_grid(grid, schools, load_year).to(BUDGET_SCHEMA).checkpoint(eager=True)
     if extract.isEmpty():
         raise ValueError(f"budget extract for {load_year} is empty; nothing was written")
     if stored is None:
