@@ -169,17 +169,13 @@ def load_budget_year(
         untagged = current.where(F.col("year").isNull() | F.isnan("grade")).limit(1).count() > 0
         if untagged:
             migrate_budget_table(current, table_path, prior_year)
-        (
-            extract.repartition(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(table_path)
-        )
+        # Written from the extract's own partitions: the year's rows grow with
+        # the number of workbooks, so they are not funnelled into one task.
+        extract.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table_path)
     else:
         table = budget_ops.replace_year(stored, extract, load_year, prior_year)
         table = table.to(BUDGET_SCHEMA).checkpoint(eager=True)
-        previous = staged_replace(spark, table.repartition("year"), table_path, partition_by=["year"])
+        previous = staged_replace(spark, table, table_path, partition_by=["year"])
         if previous:
             log.info("budget table replaced; previous copy kept at %s", previous)
     report = budget_ops.budget_by_year(read_budget_table(spark, table_path))
@@ -197,7 +193,7 @@ def migrate_budget_table(stored: DataFrame, table_path: str, prior_year: str = "
     spark = stored.sparkSession
     work_dir(spark)
     migrated = budget_ops.backfill_budget_years(stored, prior_year).to(BUDGET_SCHEMA).checkpoint(eager=True)
-    staged_replace(spark, migrated.repartition("year"), table_path, partition_by=["year"])
+    staged_replace(spark, migrated, table_path, partition_by=["year"])
     return read_budget_table(spark, table_path)
 
 
