@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatplan.functions import budget_grade, has_value, is_blank, parse_number, strip_text
-from seatplan.operators.common import lookup
+from seatplan.operators.common import is_bounded, lookup
 from seatplan.session import work_dir
 
 BUDGET_COLUMNS = ["grade", "budgeted_enrollment", "school", "program_id", "year"]
@@ -109,14 +109,22 @@ def budget_tab_check(
     """For every workbook in the grid and every listed school tab: is the tab there,
     where is its header, and how many rows the extraction keeps from it.
 
-    The pairs are the workbooks times the school dimension (a bounded lookup,
-    expanded from a scalar subquery), so a missing tab shows up as a row.
+    The pairs are the workbooks times the listed tabs, so a missing tab shows
+    up as a row. The smaller side, once shown to be bounded, is gathered into
+    one list by a scalar subquery and exploded onto every row of the other.
     """
     workbooks = grid.select("workbook").distinct()
-    listed = schools.select(F.collect_list(F.struct("tab", "school")).alias("t"))
-    pairs = workbooks.select("workbook", F.explode(listed.scalar()).alias("t")).select(
-        "workbook", F.col("t.tab").alias("tab"), F.col("t.school").alias("school")
-    )
+    tabs = schools.select("tab", "school")
+    if is_bounded(tabs):
+        listed = tabs.select(F.collect_list(F.struct("tab", "school")).alias("t"))
+        pairs = workbooks.select("workbook", F.explode(listed.scalar()).alias("t")).select(
+            "workbook", F.col("t.tab").alias("tab"), F.col("t.school").alias("school")
+        )
+    elif is_bounded(workbooks):
+        books = workbooks.select(F.collect_list("workbook").alias("w"))
+        pairs = tabs.select(F.explode(books.scalar()).alias("workbook"), "tab", "school")
+    else:
+        raise ValueError("both the workbooks and the listed tabs exceed the lookup bound; check them in parts")
     if headers is None:
         headers = tab_headers(grid, schools)
     present = headers.withColumn("_present", F.lit(True))

@@ -16,18 +16,23 @@ MAX_BROADCAST_ROWS = 100_000
 _checked: dict[tuple[int, int], bool] = {}
 
 
-def lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast once its row count is shown to be bounded.
+def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows (Parquet answers it from the
     footers for a plain table scan), so it stays cheap however large ``df`` is,
-    and it runs once per distinct lookup plan.
+    and it runs once per distinct plan.
     """
     key = (df.semanticHash(), max_rows)
     small = _checked.get(key)
     if small is None:
         small = _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    return small
+
+
+def lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a lookup table for broadcast once its row count is shown to be bounded."""
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
 def school_names(schools: DataFrame) -> DataFrame:

@@ -151,3 +151,14 @@ def test_load_diff(spark):
     assert got[(2, None)] == (430, 400, -30)
     assert got[(2, 6.0)] == (400, 800, 400)
     assert (1, 1.0) in got and got[(1, 1.0)] == (2, 30, 28)
+
+
+def test_tab_check_with_a_large_school_dimension(spark, monkeypatch):
+    # Pretend the school list is over the bound: the workbook list is expanded instead.
+    import seatplan.operators.budget as budget_module
+
+    real = budget_module.is_bounded
+    monkeypatch.setattr(budget_module, "is_bounded", lambda df, max_rows=None: "workbook" in df.columns and real(df))
+    grid = grid_case(spark, drop_rows=(1, 7)).where(F.col("tab") != "Tab B")
+    got = _sorted(B.budget_tab_check(grid, schools(spark)).collect())
+    assert got == _sorted([("W1", "Tab A", "AAA", True, None, 0, False), ("W1", "Tab B", "BBB", False, None, 0, False)])
