@@ -39,7 +39,6 @@ RETURNING_COLUMNS = [
 ]
 NEW_COLUMNS = ["student_id", "student_name", "school", "grade", "new_or_returning", "program_id"]
 INCOMING_COLUMNS = NEW_COLUMNS + ["response_id", "submitted_at"]
-FORECAST_COLUMNS = ["program_id", "school", "grade", "new", "returning", "total_enrollment", "budgeted_enrollment"]
 TRANSITION_CODES = (506, 953, 543)
 LAST_GRADE = 12
 
