@@ -63,3 +63,10 @@ def test_empty_report_replaces_table_but_writes_no_snapshot(spark, fresh_dir):
     assert not os.path.exists(snap)
     written = spark.read.parquet(table)
     assert written.count() == 0 and written.schema == CAPACITY_SCHEMA
+
+
+def test_refresh_logs_rows_students_and_seats(spark, fresh_dir, caplog):
+    roster, budget = capacity_case(spark)
+    with caplog.at_level("INFO", logger="seatplan"):
+        jobs.refresh_capacity(roster, budget, os.path.join(fresh_dir, "s"), os.path.join(fresh_dir, "t"))
+    assert "capacity 26-27: 5 grade rows, 208 students, 448 budgeted seats" in caplog.text
