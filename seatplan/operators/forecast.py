@@ -23,6 +23,8 @@ from seatplan.functions import (
     full_name,
     has_value,
     registration_grade,
+    round_ratio,
+    safe_ratio,
     survey_grade,
 )
 from seatplan.operators.common import destinations, lookup, repeat_rows, school_names
@@ -186,6 +188,20 @@ def forecast_detail(incoming: DataFrame, schools: DataFrame, budget: DataFrame,
     )
 
 
+def forecast_seat_gap(detail: DataFrame) -> DataFrame:
+    """Forecast rows with the seats still open and the fill ratio of the budget.
+
+    ``seats_open`` = budgeted seats - forecast total (negative when the
+    forecast exceeds the budget, NULL without a budget); ``percent_of_seats_filled``
+    is rounded like the capacity report and NULL for a zero or missing budget.
+    """
+    return detail.select(
+        "*",
+        (F.col("budgeted_enrollment") - F.col("total_enrollment")).alias("seats_open"),
+        round_ratio(safe_ratio("total_enrollment", "budgeted_enrollment")).alias("percent_of_seats_filled"),
+    )
+
+
 def _as_text(c: str) -> Column:
     """Sort key: the value as text, NULL written ``nan``."""
     return F.coalesce(F.col(c).cast("string"), F.lit("nan"))

@@ -238,6 +238,11 @@ def forecast_detail(spark: SparkSession, tables_dir: str, *, year: str = CURRENT
     return forecast.forecast_detail(incoming, _t(spark, tables_dir, "school_programs"), _t(spark, tables_dir, "budget_rows"), year)
 
 
+def forecast_seat_gap(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """Forecast per program and grade with the budgeted seats still open."""
+    return forecast.forecast_seat_gap(forecast_detail(spark, tables_dir, year=year))
+
+
 def enrollment_forecast(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
     """The forecast with a total row per program."""
     return forecast.program_totals(forecast_detail(spark, tables_dir, year=year))

@@ -198,3 +198,12 @@ def test_hot_student_repeats_exactly(spark):
     got = Fc.returning_students(roster, intent, schools(spark)).groupBy("response_id").count().collect()
     assert {r.response_id: r["count"] for r in got} == {1: 9000, 2: 9000, 3: 1}
     assert [tuple(r) for r in intent_counts(roster, intent).collect()] == [("Yes", 18001)]
+
+
+def test_forecast_seat_gap(spark):
+    detail = spark.createDataFrame(
+        [(1, "AAA", "0", 1, 0, 1, 16), (1, "AAA", "1", 30, 3, 33, 30), (1, "AAA", "2", 1, 0, 1, 0), (2, None, "7", 2, 0, 2, None)],
+        "program_id long, school string, grade string, new long, returning long, total_enrollment long, budgeted_enrollment long",
+    )
+    got = {r.grade: (r.seats_open, r.percent_of_seats_filled) for r in Fc.forecast_seat_gap(detail).collect()}
+    assert got == {"0": (15, 0.062), "1": (-3, 1.1), "2": (-1, None), "7": (None, None)}
