@@ -70,3 +70,31 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> Dat
     spread = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_chunk", "_copy")
+
+
+def validate_schools(schools: DataFrame, keys=("program_id", "school", "full_name", "tab")) -> None:
+    """Raise when a lookup key of the school dimension repeats or is NULL.
+
+    A repeated key would multiply every row joined to it. One aggregate over
+    the (bounded) dimension checks all keys; only when one fails are its
+    offending values gathered, at most five per key.
+    """
+    keys = list(keys)
+    totals = schools.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(k).alias(f"_filled_{k}") for k in keys],
+        *[F.count_distinct(k).alias(f"_distinct_{k}") for k in keys],
+    ).first()
+    suspect = [k for k in keys if not (totals["_rows"] == totals[f"_filled_{k}"] == totals[f"_distinct_{k}"])]
+    problems = []
+    for key in suspect:
+        bad = (
+            schools.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col(key).isNull() | (F.col("n") > 1))
+            .limit(5)
+            .collect()
+        )
+        problems += [f"{key}={row[key]!r} x{row['n']}" for row in bad]
+    if problems:
+        raise ValueError("school dimension has repeated or NULL keys: " + ", ".join(problems))

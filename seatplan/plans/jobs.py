@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from seatplan.operators import budget as budget_ops
 from seatplan.operators.capacity import capacity_report
+from seatplan.operators.common import validate_schools
 from seatplan.schemas import BUDGET_SCHEMA, CAPACITY_SCHEMA
 from seatplan.session import work_dir
 from seatplan.sources.sinks import overwrite_table, staged_replace, write_csv_snapshot
@@ -160,7 +161,9 @@ def load_budget_year(
     """
     spark = grid.sparkSession
     work_dir(spark)
-    # Raises on a missing tab or header before anything is computed or written.
+    # Raises on repeated school keys, a missing tab or a missing header before
+    # anything is computed or written.
+    validate_schools(schools)
     extract = budget_ops.extract_budget_grid(grid, schools, load_year).to(BUDGET_SCHEMA).checkpoint(eager=True)
     if extract.isEmpty():
         raise ValueError(f"budget extract for {load_year} is empty; nothing was written")

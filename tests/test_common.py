@@ -25,3 +25,17 @@ def test_join_result_does_not_depend_on_the_strategy(spark, monkeypatch):
     monkeypatch.setattr("seatplan.operators.forecast.lookup", lambda df: lookup(df, max_rows=0))
     shuffled = sorted(tuple(r) for r in new_students(regs, schools(spark)).collect())
     assert broadcast == shuffled == [(1, "B, A", "AAA", "0", "new", 1), (2, "D, C", None, "-1", "new", None)]
+
+
+def test_validate_schools_rejects_repeated_keys(spark):
+    import pytest
+
+    from seatplan.operators.common import validate_schools
+
+    validate_schools(schools(spark))
+    dup = spark.createDataFrame(
+        [(1, "AAA", "Academy A", "Tab A", None), (2, "BBB", "Academy B", "Tab A", None)],
+        "program_id long, school string, full_name string, tab string, destination_label string",
+    )
+    with pytest.raises(ValueError, match="tab='Tab A' x2"):
+        validate_schools(dup)
