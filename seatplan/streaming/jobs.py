@@ -25,8 +25,9 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
     return reader.parquet(folder)
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+def _trigger(writer, available_now: bool, interval: str):
+    """Process what is there and stop, or keep running with one batch per ``interval``."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
 def _publish_batch(report: DataFrame, output_path: str, epoch_id: int) -> None:
@@ -63,6 +64,7 @@ def start_capacity_stream(
     checkpoint_path: str,
     year: str = "26-27",
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep the capacity report of ``year`` at ``output_path`` current as roster rows arrive.
 
@@ -90,7 +92,7 @@ def start_capacity_stream(
         _publish_batch(derive_capacity_columns(joined, F.lit(year)).to(CAPACITY_SCHEMA), output_path, epoch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
-    return _trigger(writer, available_now).start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def start_intent_counts_stream(
@@ -99,6 +101,7 @@ def start_intent_counts_stream(
     output_path: str,
     checkpoint_path: str,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep the answer split of rostered respondents at ``output_path`` current.
 
@@ -120,7 +123,7 @@ def start_intent_counts_stream(
         _publish_batch(batch, output_path, epoch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
-    return _trigger(writer, available_now).start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def start_new_students_stream(
@@ -129,6 +132,7 @@ def start_new_students_stream(
     sink_path: str,
     checkpoint_path: str,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Append each arriving registration, shaped as a new student, to the Parquet folder ``sink_path``.
 
@@ -143,4 +147,4 @@ def start_new_students_stream(
         .option("path", sink_path)
         .option("checkpointLocation", checkpoint_path)
     )
-    return _trigger(writer, available_now).start()
+    return _trigger(writer, available_now, interval).start()
