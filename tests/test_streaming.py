@@ -107,3 +107,18 @@ def test_intent_counts_stream(spark, fresh_dir):
     start_intent_counts_stream(file_stream(spark, inbox, intent.schema, max_files=1), roster, out, ck).awaitTermination()
     start_intent_counts_stream(file_stream(spark, inbox, intent.schema), roster, out, ck).awaitTermination()
     assert _rows(read_latest(spark, out)) == _rows(intent_counts(roster, intent))
+
+
+def test_continuous_capacity_stream(spark, fresh_dir):
+    roster, budget = _roster_with_times(spark)
+    inbox, out, ck = (os.path.join(fresh_dir, n) for n in ("inbox", "out", "ck"))
+    os.makedirs(inbox)
+    _arrive(roster, inbox, 2, "batch")
+    q = start_capacity_stream(
+        file_stream(spark, inbox, roster.schema, max_files=1), budget, out, ck, available_now=False, interval="1 second"
+    )
+    try:
+        q.processAllAvailable()
+        assert _rows(read_latest(spark, out)) == _rows(capacity.capacity_report(roster, budget))
+    finally:
+        q.stop()
