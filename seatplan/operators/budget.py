@@ -23,6 +23,8 @@ from seatplan.operators.common import is_bounded, lookup
 from seatplan.session import work_dir
 
 BUDGET_COLUMNS = ["grade", "budgeted_enrollment", "school", "program_id", "year"]
+# A tab's header row: among its first five trimmed cells, one is exactly "Grade" and
+# one contains "Budgeted Enrollment".
 HEADER_GRADE = "Grade"
 HEADER_SEATS = "Budgeted Enrollment"
 HEADER_WIDTH = 5

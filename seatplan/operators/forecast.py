@@ -41,7 +41,9 @@ RETURNING_COLUMNS = [
 ]
 NEW_COLUMNS = ["student_id", "student_name", "school", "grade", "new_or_returning", "program_id"]
 INCOMING_COLUMNS = NEW_COLUMNS + ["response_id", "submitted_at"]
+# Registering-school codes that mark a student moving on to a network middle or high school.
 TRANSITION_CODES = (506, 953, 543)
+# Highest grade; promoted students above it have graduated.
 LAST_GRADE = 12
 
 
