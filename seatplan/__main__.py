@@ -31,8 +31,12 @@ def available() -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     jobs = available()
-    parser = argparse.ArgumentParser(prog="python -m seatplan", description=__doc__.splitlines()[0])
-    parser.add_argument("query", choices=sorted(jobs))
+    parser = argparse.ArgumentParser(
+        prog="python -m seatplan",
+        description=__doc__.splitlines()[0],
+        epilog="queries: " + ", ".join(sorted(jobs)),
+    )
+    parser.add_argument("query", choices=sorted(jobs), metavar="query", help="one of the queries listed below")
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
