@@ -56,7 +56,7 @@ def survey_grade_audit(responses: DataFrame, vocabulary: Mapping[str, int] = SUR
 
 def unmatched_registration_schools(registrations: DataFrame, schools: DataFrame) -> DataFrame:
     """Registration school names matching no program's full name (NULL included)."""
-    names = lookup(schools.select(F.col("full_name").alias("_full_name")))
+    names = lookup(schools.select(F.col("full_name").alias("_full_name")), bounded_by=schools)
     unmatched = registrations.join(names, registrations["school_name"] == names["_full_name"], "left_anti")
     return unmatched.groupBy("school_name").agg(
         F.count(F.lit(1)).alias("registrations"),
@@ -73,7 +73,7 @@ def roster_quality_by_year(roster: DataFrame, schools: DataFrame) -> DataFrame:
     figure is a sum over the level below, so no distinct-count expansion of
     the rows is needed.
     """
-    known = lookup(schools.select(F.col("school").alias("_known")))
+    known = lookup(schools.select(F.col("school").alias("_known")), bounded_by=schools)
     copies = roster.groupBy(*roster.columns).agg(F.count(F.lit(1)).alias("_copies"))
     flagged = copies.join(known, copies["school_name"] == known["_known"], "left")
     n = F.col("_copies")
@@ -107,7 +107,7 @@ def grade_span_check(roster: DataFrame, budget: DataFrame, schools: DataFrame, y
     rows are the year's grade-level rows. Rows of schools missing from the
     dimension, and NULL grades, are left to the other audits.
     """
-    spans = lookup(schools.select("program_id", "school", "grade_low", "grade_high"))
+    spans = lookup(schools.select("program_id", "school", "grade_low", "grade_high"), bounded_by=schools)
     outside = (F.col("grade") < F.col("grade_low")) | (F.col("grade") > F.col("grade_high"))
     roster_groups = (
         roster.where((F.col("year") == F.lit(year)) & F.col("grade_level").isNotNull())

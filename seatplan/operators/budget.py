@@ -40,7 +40,7 @@ def is_header_row(cells: Column | str = "cells") -> Column:
 
 def _listed(grid: DataFrame, schools: DataFrame) -> DataFrame:
     """Grid rows of the tabs named in the school dimension, tagged with the school."""
-    tabs = lookup(schools.select(F.col("tab").alias("_tab"), "school", "program_id"))
+    tabs = lookup(schools.select(F.col("tab").alias("_tab"), "school", "program_id"), bounded_by=schools)
     return grid.join(tabs, grid["tab"] == tabs["_tab"], "inner").drop("_tab")
 
 
@@ -117,7 +117,7 @@ def budget_tab_check(
     """
     workbooks = grid.select("workbook").distinct()
     tabs = schools.select("tab", "school")
-    if is_bounded(tabs):
+    if is_bounded(schools):
         listed = tabs.select(F.collect_list(F.struct("tab", "school")).alias("t"))
         pairs = workbooks.select("workbook", F.explode(listed.scalar()).alias("t")).select(
             "workbook", F.col("t.tab").alias("tab"), F.col("t.school").alias("school")

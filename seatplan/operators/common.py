@@ -30,14 +30,19 @@ def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return small
 
 
-def lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast once its row count is shown to be bounded."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
+def lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bounded_by: DataFrame | None = None) -> DataFrame:
+    """Mark a lookup table for broadcast once its row count is shown to be bounded.
+
+    ``bounded_by`` names a table that ``df`` was derived from by projections,
+    filters or groupings only (never more rows than it); its bound is checked
+    instead, so every lookup cut from one dimension shares a single check.
+    """
+    return F.broadcast(df) if is_bounded(df if bounded_by is None else bounded_by, max_rows) else df
 
 
 def school_names(schools: DataFrame) -> DataFrame:
     """program_id -> school acronym."""
-    return lookup(schools.select("program_id", F.col("school").alias("_school")))
+    return lookup(schools.select("program_id", F.col("school").alias("_school")), bounded_by=schools)
 
 
 def destinations(schools: DataFrame) -> DataFrame:
@@ -50,7 +55,8 @@ def destinations(schools: DataFrame) -> DataFrame:
         .agg(
             F.min("program_id").alias("_dest_program_id"),
             F.min_by("school", "program_id").alias("_dest_school"),
-        )
+        ),
+        bounded_by=schools,
     )
 
 

@@ -138,7 +138,10 @@ def new_students(
     ``K`` grades are rewritten; program and school come from an exact match of
     the registration's school name to a program's full name.
     """
-    programs = lookup(schools.select(F.col("full_name").alias("_full_name"), F.col("program_id").alias("_pid"), F.col("school").alias("_acronym")))
+    programs = lookup(
+        schools.select(F.col("full_name").alias("_full_name"), F.col("program_id").alias("_pid"), F.col("school").alias("_acronym")),
+        bounded_by=schools,
+    )
     joined = registrations.join(programs, registrations["school_name"] == programs["_full_name"], "left")
     return joined.select(
         "student_id",

@@ -22,7 +22,7 @@ def test_join_result_does_not_depend_on_the_strategy(spark, monkeypatch):
         [(1, "A", "B", "Academy A", "K", None), (2, "C", "D", "Academy Z", "TK", 506)], REGISTRATIONS
     )
     broadcast = sorted(tuple(r) for r in new_students(regs, schools(spark)).collect())
-    monkeypatch.setattr("seatplan.operators.forecast.lookup", lambda df: lookup(df, max_rows=0))
+    monkeypatch.setattr("seatplan.operators.forecast.lookup", lambda df, bounded_by=None: lookup(df, max_rows=0))
     shuffled = sorted(tuple(r) for r in new_students(regs, schools(spark)).collect())
     assert broadcast == shuffled == [(1, "B, A", "AAA", "0", "new", 1), (2, "D, C", None, "-1", "new", None)]
 
