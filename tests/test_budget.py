@@ -162,3 +162,11 @@ def test_tab_check_with_a_large_school_dimension(spark, monkeypatch):
     grid = grid_case(spark, drop_rows=(1, 7)).where(F.col("tab") != "Tab B")
     got = _sorted(B.budget_tab_check(grid, schools(spark)).collect())
     assert got == _sorted([("W1", "Tab A", "AAA", True, None, 0, False), ("W1", "Tab B", "BBB", False, None, 0, False)])
+
+
+def test_load_adds_the_year_column_when_the_table_lacks_it(spark, fresh_dir):
+    stored, grid = _load_case(spark)
+    table = os.path.join(fresh_dir, "budget")
+    report = jobs.load_budget_year(grid, schools(spark), table, "26-27", "25-26", stored=stored.drop("year")).collect()
+    # Every legacy row becomes 25-26, including those that were tagged 26-27 before the column was lost.
+    assert [tuple(r) for r in report] == [("25-26", 3, 50), ("26-27", 2, 25)]
