@@ -80,9 +80,7 @@ def refresh_capacity(
     work_dir(roster.sparkSession)
     report = capacity_report(roster, budget, year).checkpoint(eager=True)
     totals = _report_totals(report)
-    written = False
-    if totals["rows"] > 0:
-        written = write_csv_snapshot(report.to(CAPACITY_SCHEMA), snapshot_path, SNAPSHOT_FILE)
+    written = write_csv_snapshot(report.to(CAPACITY_SCHEMA), snapshot_path, SNAPSHOT_FILE, rows=totals["rows"])
     overwrite_table(report, table_path, CAPACITY_SCHEMA)
     log.info(
         "capacity %s: %s grade rows, %s students, %s budgeted seats",

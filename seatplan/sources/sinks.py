@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_csv_snapshot(df: DataFrame, path: str, file_name: str | None = None) -> bool:
+def write_csv_snapshot(df: DataFrame, path: str, file_name: str | None = None, rows: int | None = None) -> bool:
     """Write ``df`` as one CSV file with a header line and no index; skip an empty frame.
 
     Meant for bounded reports (one row per school and grade): the rows are
     gathered into one task so that the file has exactly one header. With
     ``file_name`` the part file this write produced is renamed to
-    ``<path>/<file_name>``, a stable name for downstream readers. Returns
+    ``<path>/<file_name>``, a stable name for downstream readers. ``rows``,
+    when the caller already knows it, saves the emptiness check. Returns
     whether a snapshot was written.
     """
-    if df.isEmpty():
+    if (rows == 0) if rows is not None else df.isEmpty():
         return False
     df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     if file_name:
