@@ -18,7 +18,8 @@ def write_csv_snapshot(df: DataFrame, path: str, file_name: str | None = None, r
     when the caller already knows it, saves the emptiness check. Returns
     whether a snapshot was written.
     """
-    if (rows == 0) if rows is not None else df.isEmpty():
+    empty = df.isEmpty() if rows is None else rows == 0
+    if empty:
         return False
     df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     if file_name:
