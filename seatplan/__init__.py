@@ -16,6 +16,9 @@ Layout:
   query taking ``(spark, tables_dir)``.
 * ``streaming`` - Structured Streaming versions of the capacity report, the
   answer split of the intent survey and the new-student feed.
+
+``python -m seatplan <query> --tables <folder>`` runs any query from the
+command line (see ``seatplan.__main__``).
 """
 
 __version__ = "0.2.0"
