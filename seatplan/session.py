@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpoints (taken before every publish) are deleted once no longer
+    # referenced, so a long-running or hourly job does not fill the folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
