@@ -21,7 +21,7 @@ from seatplan.operators import audits, budget, capacity, forecast, reshape
 from seatplan.plans import jobs
 from seatplan.schemas import CAPACITY_SCHEMA, NEW_STUDENTS_SCHEMA
 from seatplan.session import scoped_path
-from seatplan.sources.tables import read_table
+from seatplan.sources.tables import read_table, table_path
 from seatplan.streaming import (
     file_stream,
     read_latest,
@@ -38,6 +38,20 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """The stored table ``name`` read as a stream of arriving Parquet files.
+
+    A table stored as a folder of part files is watched as that folder; a
+    single-file table is watched in ``tables_dir`` under its own file name.
+    """
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
+        return file_stream(spark, path, schema)
+    return file_stream(spark, tables_dir, schema, pattern=os.path.basename(path))
+
+
 # --- capacity -----------------------------------------------------------------
 
 
@@ -109,7 +123,7 @@ def capacity_report_stream(spark: SparkSession, tables_dir: str, *, year: str =
     """Capacity report of ``year`` kept current from the roster read as a stream; returns the published report."""
     roster = _t(spark, tables_dir, "roster_rows")
     out = scoped_path(spark, "capacity_report_stream", tables_dir, year)
-    stream = file_stream(spark, tables_dir, roster.schema, pattern="roster_rows.parquet")
+    stream = _table_stream(spark, tables_dir, "roster_rows", roster.schema)
     query = start_capacity_stream(
         stream,
         _t(spark, tables_dir, "budget_rows"),
@@ -258,7 +272,7 @@ def new_students_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     regs = _t(spark, tables_dir, "registration_records")
     out = scoped_path(spark, "new_students_stream", tables_dir)
     sink = os.path.join(out, "new_students")
-    stream = file_stream(spark, tables_dir, regs.schema, pattern="registration_records.parquet")
+    stream = _table_stream(spark, tables_dir, "registration_records", regs.schema)
     query = start_new_students_stream(stream, _t(spark, tables_dir, "school_programs"), sink, os.path.join(out, "checkpoint"))
     query.awaitTermination()
     return spark.read.schema(NEW_STUDENTS_SCHEMA).parquet(sink)
@@ -294,7 +308,7 @@ def intent_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer split kept current from the survey read as a stream."""
     responses = _t(spark, tables_dir, "intent_responses")
     out = scoped_path(spark, "intent_counts_stream", tables_dir)
-    stream = file_stream(spark, tables_dir, responses.schema, pattern="intent_responses.parquet")
+    stream = _table_stream(spark, tables_dir, "intent_responses", responses.schema)
     query = start_intent_counts_stream(
         stream, _t(spark, tables_dir, "roster_rows"), os.path.join(out, "counts"), os.path.join(out, "checkpoint")
     )
