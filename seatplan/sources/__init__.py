@@ -1,5 +1,15 @@
 """Readers for the stored tables and spreadsheet exports; writers for outputs."""
 
-from seatplan.sources.tables import read_table, read_tables
+from seatplan.sources.grid import grid_scan
+from seatplan.sources.sinks import overwrite_table, staged_replace, write_csv_snapshot
+from seatplan.sources.tables import read_table, read_tables, table_path
 
-__all__ = ["read_table", "read_tables"]
+__all__ = [
+    "grid_scan",
+    "overwrite_table",
+    "read_table",
+    "read_tables",
+    "staged_replace",
+    "table_path",
+    "write_csv_snapshot",
+]
