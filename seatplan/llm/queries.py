@@ -19,7 +19,7 @@ from seatplan.llm.personal_data import KINDS, find_personal_data, spans_as_text
 from seatplan.llm.quality import STATISTICS, judge_quality
 from seatplan.llm.rows import number_rows
 from seatplan.llm.sharding import shard_rows
-from seatplan.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from seatplan.llm.toxicity import MAX_LABELLED, ToxicityModel, fit_toxicity, score_toxicity
 from seatplan.sources.tables import read_table
 
 SHARDS = 24
@@ -76,9 +76,12 @@ def extract_page_text(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
     """The model of the labelled documents, but for the third of them that is held out."""
-    labels = read_table(spark, tables, "labels").select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    documents = read_table(spark, tables, "documents").select("doc_id", "text")
-    return fit_toxicity(documents.where(fold("doc_id", 3) != 1).join(labels, "doc_id"))
+    labels = read_table(spark, tables, "labels").select("doc_id", "toxic").where(fold("doc_id", 3) != 1)
+    labels = labels.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # The sample is drawn from the labels: it is bounded, so each task can have it.
+    share = min(1.0, MAX_LABELLED / max(1, labels.count()))
+    sample = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share)))
+    return fit_toxicity(read_table(spark, tables, "documents").select("doc_id", "text").join(sample, "doc_id"))
 
 
 def score_documents_toxicity(spark: SparkSession, tables: str) -> DataFrame:
