@@ -11,20 +11,19 @@ Two layouts are read, one tab per file or folder:
 Each CSV line becomes a ``workbook, tab, row_idx, cells`` row in the shape of
 the ``sheet_cells`` table, ready for ``seatplan.operators.budget``.
 
-Row position matters (the header search reads top to bottom), and a DataFrame
-has no order of its own. Files are read with ``multiLine`` so that none is
-split across tasks; ``monotonically_increasing_id`` then rises with the line
-order inside each file, and a rank per tab (by file name, then that id) turns
-it into a 0-based row_idx.
+A file is read whole, because a quoted cell may hold line breaks; a tab of a
+spreadsheet is small. Rows keep their place in the file as a 0-based row_idx.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-DEFAULT_WIDTH = 26  # columns A..Z
+# A quoted field (quotes in it doubled) or a plain one, and what ends it.
+FIELD = re.compile(r'(?:"((?:[^"]+|"")*)"([^,\r\n]*)|([^,\r\n]*))(,|\r\n|\n|\r|\Z)')
 LAYOUTS = ("files", "partitioned")
 
 
@@ -38,52 +37,75 @@ def _path_segment(path: Column, from_end: int) -> Column:
     return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
 
 
+def parse_tab(content: str | None, width: int | None = None) -> list[list[str | None]]:
+    """The records of one CSV file as cells; trailing missing cells are cut.
+
+    An empty field is missing, a quoted empty one is empty text. A blank line
+    is a record without cells. A byte-order mark is skipped. With ``width``, a
+    record with more fields is an error.
+    """
+    content = (content or "").removeprefix("\ufeff")
+    records, cells, at = [], [], 0
+    while at < len(content) or cells:
+        field = FIELD.match(content, at)
+        quoted, rest, plain, end = field.groups()
+        cells.append(plain or None if quoted is None else quoted.replace('""', '"') + rest)
+        at = field.end()
+        if end != ",":
+            if width is not None and len(cells) > width:
+                raise ValueError(f"record {len(records)} has {len(cells)} fields, over the width of {width}")
+            while cells and cells[-1] is None:
+                cells.pop()
+            records.append(cells)
+            cells = []
+    return records
+
+
+def tab_rows(exports: DataFrame, content: str = "content", width: int | None = None) -> DataFrame:
+    """Cell grid rows of CSV exports given as one text per tab (``workbook``, ``tab``, ``content``).
+
+    Repeated exports repeat their rows.
+    """
+    parse = F.udf(lambda text: parse_tab(text, width), "array<array<string>>")
+    rows = exports.select("workbook", "tab", F.posexplode(parse(F.col(content))).alias("row_idx", "cells"))
+    return rows.withColumn("row_idx", F.col("row_idx").cast("long"))
+
+
 def grid_scan(
     spark: SparkSession,
     root: str,
-    width: int = DEFAULT_WIDTH,
+    width: int | None = None,
     encoding: str = "UTF-8",
     pattern: str = "*.csv",
     layout: str = "partitioned",
 ) -> DataFrame:
     """Read every per-tab CSV export below ``root`` into cell grid rows.
 
-    ``width`` is the number of columns read per row; shorter rows are padded
-    with NULL and trailing NULL cells are dropped from ``cells``. Empty fields
-    read as NULL; the budget extraction treats NULL and blank cells alike.
+    Rows are as wide as the files have them; a caller who knows the ``width``
+    can have wider rows refused. See :func:`parse_tab` for empty fields.
     ``pattern`` selects the export files by name; ``layout`` is one of
     ``"files"`` or ``"partitioned"`` (see the module notes).
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
-    fields = [T.StructField(f"c{i}", T.StringType()) for i in range(width)]
-    if layout == "partitioned":
-        fields += [T.StructField("workbook", T.StringType()), T.StructField("tab", T.StringType())]
-    reader = (
-        spark.read.schema(T.StructType(fields))
-        .option("header", False)
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("encoding", encoding)
+    files = (
+        spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", True)
+        .load(root)
+        .select(F.decode("content", encoding).alias("content"), F.col("_metadata.file_path").alias("_file"))
     )
-    if layout == "files":
-        reader = reader.option("recursiveFileLookup", True)
-    raw = reader.csv(root).select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_seq"))
     if layout == "files":
         stem = F.regexp_replace(_path_segment(F.col("_file"), 1), r"\.[^.]*$", "")
-        raw = raw.withColumns({"workbook": _path_segment(F.col("_file"), 2), "tab": stem})
-    cells = F.array(*[F.col(f"c{i}") for i in range(width)])
-    # Index of the last non-NULL cell, so a short row stays short.
-    last = F.aggregate(
-        F.sequence(F.lit(1), F.lit(width)),
-        F.lit(0),
-        lambda acc, i: F.when(F.get(cells, i - 1).isNotNull(), i).otherwise(acc),
-    )
-    per_tab = Window.partitionBy("workbook", "tab").orderBy("_file", "_seq")
-    return raw.select(
-        "workbook",
-        "tab",
-        (F.row_number().over(per_tab) - 1).cast("long").alias("row_idx"),
-        F.slice(cells, 1, last).alias("cells"),
-    )
+        return tab_rows(files.select("content", _path_segment(F.col("_file"), 2).alias("workbook"), stem.alias("tab")), width=width)
+
+    def key(from_end: int) -> Column:
+        # Folder names are escaped once more than file URIs.
+        value = F.replace(F.substring_index(_path_segment(F.col("_file"), from_end), "=", -1), F.lit("+"), F.lit("%2B"))
+        return F.when(value != "__HIVE_DEFAULT_PARTITION__", F.url_decode(value))
+
+    # A tab's folder may hold several files: their rows follow each other by file name.
+    parse = F.udf(lambda text: parse_tab(text, width), "array<array<string>>")
+    tabs = files.select(key(3).alias("workbook"), key(2).alias("tab"), "_file", parse("content").alias("rows"))
+    joined = tabs.groupBy("workbook", "tab").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_file", "rows"))), lambda f: f["rows"])).alias("rows"))
+    return joined.select("workbook", "tab", F.posexplode("rows").alias("row_idx", "cells")).withColumn("row_idx", F.col("row_idx").cast("long"))

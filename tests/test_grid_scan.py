@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import PySparkException
+
 from seatplan.operators.budget import extract_budget_grid
 from seatplan.sources.grid import grid_scan
 from tests.tables import schools
@@ -55,3 +58,18 @@ def test_plain_download_layout(spark, fresh_dir):
     assert {(r.workbook, r.tab) for r in got} == set(names)
     for r in got:
         assert r.cells == (["Grade", "Budgeted Enrollment"] if r.row_idx == 0 else [str(r.row_idx - 1), str(9 + r.row_idx)])
+
+
+def test_cells_of_real_exports_come_back_in_full(spark, fresh_dir):
+    # Made-up cells: quotes, commas, line breaks, trailing backslashes, and columns beyond Z.
+    wide = [f"c{i}" for i in range(30)]
+    rows = [['say "hi", ok', "a\\"], ["x", "two\nlines", "b\\"], [], wide, [None, "5"]]
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    os.makedirs(os.path.join(fresh_dir, "W"))
+    with open(os.path.join(fresh_dir, "W", "T.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\ufeff" + "\r\n".join(",".join(map(quoted, r)) for r in rows))
+    got = grid_scan(spark, fresh_dir, layout="files").orderBy("row_idx").collect()
+    assert [r.cells for r in got] == rows
+    assert [r.row_idx for r in got] == list(range(5))
+    with pytest.raises(PySparkException, match="over the width of 26"):
+        grid_scan(spark, fresh_dir, width=26, layout="files").collect()
