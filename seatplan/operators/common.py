@@ -11,23 +11,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
-# Outcome of the size check per lookup plan. The decision only picks the join
-# strategy, never the result, so reusing it within a process is safe.
-_checked: dict[tuple[int, int], bool] = {}
-
-
 def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+    """True when ``df`` has at most ``max_rows`` rows just now.
 
     The check reads at most ``max_rows + 1`` rows (Parquet answers it from the
-    footers for a plain table scan), so it stays cheap however large ``df`` is,
-    and it runs once per distinct plan.
+    footers for a plain table scan), so it stays cheap however large ``df`` is.
+    A table may grow between two jobs of one session, so no answer is kept.
     """
-    key = (df.semanticHash(), max_rows)
-    small = _checked.get(key)
-    if small is None:
-        small = _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return small
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -68,12 +59,12 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> Dat
     """Repeat each row ``count_col`` times, spreading large counts over tasks.
 
     A count is cut into chunks of at most ``chunk`` copies; the chunk rows are
-    spread round-robin before the copies are made, so one row with a huge
+    spread evenly before the copies are made, so one row with a huge
     count does not leave one task writing all of its copies.
     """
     n = F.col(count_col)
     chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))))
-    spread = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = chunks.hint("rebalance")
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_chunk", "_copy")
 

@@ -105,10 +105,20 @@ def returning_students(
     A response repeats once per roster row of its student in any year. Unknown
     or NULL grade labels, and students leaving grade 12, drop out.
     """
-    per_student = roster_rows_per_student(roster)
+    counted = count_returning_students(roster, responses, schools, vocabulary)
+    return repeat_rows(counted, "row_count").select(*RETURNING_COLUMNS)
+
+
+def count_returning_students(
+    roster: DataFrame,
+    responses: DataFrame,
+    schools: DataFrame,
+    vocabulary: Mapping[str, int] = SURVEY_GRADE_LABELS,
+) -> DataFrame:
+    """As :func:`returning_students`, but each response once, with the times it counts as ``row_count``."""
+    per_student = roster_rows_per_student(roster).withColumnRenamed("_roster_rows", "row_count")
     matched = responses.join(per_student, responses["student_id"] == per_student["student_number"], "inner")
-    out = _returning(matched, schools, vocabulary)
-    return repeat_rows(out, "_roster_rows").select(*RETURNING_COLUMNS)
+    return _returning(matched, schools, vocabulary).select(*RETURNING_COLUMNS, "row_count")
 
 
 def returning_students_by_year(
@@ -122,7 +132,7 @@ def returning_students_by_year(
     is on the roster of ``year`` (a semi join), however many rows match."""
     students = roster.where((F.col("year") == F.lit(year)) & F.col("student_number").isNotNull()).select(
         F.col("student_number").alias("_sn")
-    )
+    ).distinct()
     matched = responses.join(students, responses["student_id"] == students["_sn"], "left_semi")
     return _returning(matched, schools, vocabulary).select(*RETURNING_COLUMNS)
 
@@ -163,16 +173,28 @@ def incoming_students(new: DataFrame, returning: DataFrame) -> DataFrame:
     return new.unionByName(returning, allowMissingColumns=True).select(*INCOMING_COLUMNS)
 
 
+def count_incoming_students(new: DataFrame, returning: DataFrame) -> DataFrame:
+    """New students and counted returning ones (see :func:`count_returning_students`) as input of the forecast."""
+    counted = new.withColumn("row_count", F.lit(1).cast("long")).unionByName(
+        returning.withColumn("grade", F.col("grade").cast("string")), allowMissingColumns=True
+    )
+    return counted.select("program_id", "grade", "new_or_returning", "row_count")
+
+
 def forecast_detail(incoming: DataFrame, schools: DataFrame, budget: DataFrame, year: str = "26-27") -> DataFrame:
     """New and returning counts per program and grade, beside the budgeted seats.
 
-    Counting uses conditional counts in one aggregation (no pivot pass). The
+    Counting uses conditional sums in one aggregation (no pivot pass). A row
+    counts once, or as often as its ``row_count`` says if there is one. The
     budget side is the year's grade-level rows summed per program and grade,
     with the grade written as integer text to meet the text grades.
     """
+    times = F.col("row_count") if "row_count" in incoming.columns else F.lit(1)
     counts = incoming.groupBy("program_id", "grade").agg(
-        F.count(F.when(F.col("new_or_returning") == "new", F.lit(1))).alias("new"),
-        F.count(F.when(F.col("new_or_returning") == "returning", F.lit(1))).alias("returning"),
+        *[
+            F.sum(F.when(F.col("new_or_returning") == cohort, times).otherwise(0)).cast("long").alias(cohort)
+            for cohort in ("new", "returning")
+        ]
     )
     seats = (
         budget.where((F.col("year") == F.lit(year)) & has_value("grade"))

@@ -39,3 +39,29 @@ def test_validate_schools_rejects_repeated_keys(spark):
     )
     with pytest.raises(ValueError, match="tab='Tab A' x2"):
         validate_schools(dup)
+
+
+def test_lookup_is_checked_again_when_the_table_grows(spark, fresh_dir):
+    path = f"{fresh_dir}/dim"
+    spark.range(10).write.parquet(path)
+    assert _has_broadcast_hint(lookup(spark.read.parquet(path), max_rows=100))
+    spark.range(1000).write.mode("append").parquet(path)
+    assert not _has_broadcast_hint(lookup(spark.read.parquet(path), max_rows=100))
+
+
+def test_forecast_does_not_copy_rows(spark):
+    from pyspark.sql import functions as F
+
+    from seatplan.operators.forecast import count_incoming_students, count_returning_students, forecast_detail
+
+    roster = spark.createDataFrame([(1, "25-26")] * 5, "student_number long, year string")
+    answers = spark.createDataFrame(
+        [(7, 1, "A", "K", 1, "Yes", None)],
+        "response_id long, student_id long, student_name string, grade string, program_id long, student_returning string, school_attending string",
+    ).withColumn("submitted_at", F.lit(None).cast("timestamp"))
+    new = new_students(spark.createDataFrame([(2, "C", "D", "Academy A", "1", 5)], REGISTRATIONS), schools(spark))
+    budget = spark.createDataFrame([(1.0, 9, 1, "26-27")], "grade double, budgeted_enrollment long, program_id long, year string")
+    detail = forecast_detail(count_incoming_students(new, count_returning_students(roster, answers, schools(spark))), schools(spark), budget)
+    assert "Generate" not in detail._jdf.queryExecution().optimizedPlan().toString()
+    rows = sorted((r.grade, r.new, r.returning, r.budgeted_enrollment) for r in detail.collect())
+    assert rows == [("1", 1, 0, 9), ("2", 0, 5, None)]
