@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatplan.functions import budget_grade, has_value, is_blank, parse_number, strip_text
-from seatplan.operators.common import is_bounded, lookup
+from seatplan.operators.common import lookup
 from seatplan.session import work_dir
 
+# Listed tabs that one list of the tab check holds, about.
+TABS_PER_LIST = 1000
 BUDGET_COLUMNS = ["grade", "budgeted_enrollment", "school", "program_id", "year"]
 # A tab's header row: among its first five trimmed cells, one is exactly "Grade" and
 # one contains "Budgeted Enrollment".
@@ -51,6 +53,12 @@ def tab_headers(grid: DataFrame, schools: DataFrame) -> DataFrame:
     )
 
 
+def computed_headers(grid: DataFrame, schools: DataFrame) -> DataFrame:
+    """:func:`tab_headers`, computed once and checkpointed, so that its users don't search the grid again."""
+    work_dir(grid.sparkSession)
+    return tab_headers(grid, schools).checkpoint(eager=True)
+
+
 def candidate_rows(grid: DataFrame, schools: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Rows of listed tabs below their header, with label and seats text split out.
 
@@ -59,7 +67,7 @@ def candidate_rows(grid: DataFrame, schools: DataFrame, headers: DataFrame | Non
     """
     rows = _listed(grid, schools)
     if headers is None:
-        headers = tab_headers(grid, schools)
+        headers = computed_headers(grid, schools)
     # One row per tab: checked for size, then broadcast, so the grid itself is
     # never shuffled to meet its header.
     headers = lookup(
@@ -112,23 +120,19 @@ def budget_tab_check(
     where is its header, and how many rows the extraction keeps from it.
 
     The pairs are the workbooks times the listed tabs, so a missing tab shows
-    up as a row. The smaller side, once shown to be bounded, is gathered into
-    one list by a scalar subquery and exploded onto every row of the other.
+    up as a row. The tabs are dealt to numbered lists of bounded length; each
+    workbook gets one row per list, joins it on the number and expands it.
     """
     workbooks = grid.select("workbook").distinct()
-    tabs = schools.select("tab", "school")
-    if is_bounded(schools):
-        listed = tabs.select(F.collect_list(F.struct("tab", "school")).alias("t"))
-        pairs = workbooks.select("workbook", F.explode(listed.scalar()).alias("t")).select(
-            "workbook", F.col("t.tab").alias("tab"), F.col("t.school").alias("school")
-        )
-    elif is_bounded(workbooks):
-        books = workbooks.select(F.collect_list("workbook").alias("w"))
-        pairs = tabs.select(F.explode(books.scalar()).alias("workbook"), "tab", "school")
-    else:
-        raise ValueError("both the workbooks and the listed tabs exceed the lookup bound; check them in parts")
+    lists = schools.count() // TABS_PER_LIST + 1
+    tabs = (
+        schools.groupBy(F.pmod(F.xxhash64("tab"), F.lit(lists)).alias("_list"))
+        .agg(F.collect_list(F.struct("tab", "school")).alias("_tabs"))
+    )
+    numbered = workbooks.withColumn("_list", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lists - 1).cast("long"))))
+    pairs = numbered.join(tabs, "_list").select("workbook", F.inline("_tabs"))
     if headers is None:
-        headers = tab_headers(grid, schools)
+        headers = computed_headers(grid, schools)
     present = headers.withColumn("_present", F.lit(True))
     out = pairs.join(present, ["workbook", "tab"], "left")
     if with_counts:
@@ -152,21 +156,31 @@ def checked_headers(grid: DataFrame, schools: DataFrame, max_reported: int = 20)
     """The per-tab header table, after checking that every workbook has every
     listed tab and every tab its header; raises otherwise.
 
-    The table (one row per workbook and listed tab) is computed once and
-    checkpointed, so the check, the broadcast size check and the extraction
-    all reuse it instead of scanning the grid again. Only up to
-    ``max_reported`` failing (workbook, tab) pairs reach the driver.
+    A workbook is complete when it has as many tabs with a header as there are
+    listed tabs. Tabs are only named for up to ``max_reported`` workbooks that
+    fall short, and as many of them reach the driver.
     """
-    work_dir(grid.sparkSession)
-    headers = tab_headers(grid, schools).checkpoint(eager=True)
-    bad = (
-        budget_tab_check(grid, schools, with_counts=False, headers=headers)
-        .where(~F.col("ok"))
-        .select("workbook", "tab", "present")
+    headers = computed_headers(grid, schools)
+    found = headers.where(F.col("header_row").isNotNull()).groupBy("workbook").agg(F.count(F.lit(1)).alias("_found"))
+    listed = schools.select("tab").distinct().count()
+    short = (
+        grid.select("workbook")
+        .distinct()
+        .join(found, "workbook", "left")
+        .where(F.coalesce("_found", F.lit(0)) < listed)
         .limit(max_reported)
+        .select("workbook")
         .collect()
     )
-    if bad:
+    if short:
+        names = [r["workbook"] for r in short]
+        bad = (
+            budget_tab_check(grid.where(F.col("workbook").isin(names)), schools, with_counts=False, headers=headers)
+            .where(~F.col("ok"))
+            .select("workbook", "tab", "present")
+            .limit(max_reported)
+            .collect()
+        )
         detail = "; ".join(f"{r.workbook} / {r.tab}: {'no header' if r.present else 'tab missing'}" for r in bad)
         raise ValueError(f"budget workbook check failed: {detail}")
     return headers

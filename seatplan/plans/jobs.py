@@ -21,7 +21,10 @@ from seatplan.operators.capacity import capacity_report
 from seatplan.operators.common import validate_schools
 from seatplan.schemas import BUDGET_SCHEMA, CAPACITY_SCHEMA
 from seatplan.session import work_dir
-from seatplan.sources.sinks import overwrite_table, staged_replace, write_csv_snapshot
+from seatplan.sources.sinks import overwrite_table, restore_table, staged_replace, write_csv_snapshot
+
+# Partition column of stored budget tables.
+YEAR_KEY = "year_key"
 
 log = logging.getLogger("seatplan")
 
@@ -83,11 +86,11 @@ def refresh_capacity(
     written = write_csv_snapshot(report.to(CAPACITY_SCHEMA), snapshot_path, SNAPSHOT_FILE, rows=totals["rows"])
     overwrite_table(report, table_path, CAPACITY_SCHEMA)
     log.info(
-        "capacity %s: %s grade rows, %s students, %s budgeted seats",
+        "published %s to %s (%s); CSV snapshot: %s",
         year,
-        totals["rows"],
-        totals["students"],
-        totals["seats"],
+        table_path,
+        ", ".join(f"{name}={totals[name]}" for name in ("rows", "students", "seats")),
+        snapshot_path if written else "none, the report is empty",
     )
     result = RefreshResult(
         year, totals["rows"], totals["students"], totals["seats"], totals["checksum"], written, snapshot_path, table_path
@@ -148,8 +151,8 @@ def load_budget_year(
     keep their rows. Returns rows and grade-level seats per year afterwards.
 
     * ``stored=None`` updates the year-partitioned table in place: it is
-      migrated first if it still holds untagged rows, then only the
-      ``year=<load_year>`` partition is rewritten (dynamic partition
+      migrated first if it still holds untagged rows or was partitioned by the
+      year itself, then only the load year's partition is rewritten (dynamic partition
       overwrite, committed by Spark from a staging folder).
     * With ``stored`` (for instance an unpartitioned legacy table), a complete
       new table is built from it and swapped in at ``table_path`` once it is
@@ -166,17 +169,18 @@ def load_budget_year(
     if extract.isEmpty():
         raise ValueError(f"budget extract for {load_year} is empty; nothing was written")
     if stored is None:
+        restore_table(spark, table_path)
         current = read_budget_table(spark, table_path)
-        untagged = current.where(F.col("year").isNull() | F.isnan("grade")).limit(1).count() > 0
-        if untagged:
+        keyed = YEAR_KEY in spark.read.parquet(table_path).columns
+        if not keyed or current.where(F.col("year").isNull() | F.isnan("grade")).limit(1).count() > 0:
             migrate_budget_table(current, table_path, prior_year)
         # Written from the extract's own partitions: the year's rows grow with
         # the number of workbooks, so they are not funnelled into one task.
-        extract.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table_path)
+        writer = with_year_key(extract).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(YEAR_KEY).parquet(table_path)
     else:
         table = budget_ops.replace_year(stored, extract, load_year, prior_year)
-        table = table.to(BUDGET_SCHEMA).checkpoint(eager=True)
-        previous = staged_replace(spark, table, table_path, partition_by=["year"])
+        previous = staged_replace(spark, with_year_key(table.to(BUDGET_SCHEMA)), table_path, partition_by=[YEAR_KEY])
         if previous:
             log.info("budget table replaced; previous copy kept at %s", previous)
     report = budget_ops.budget_by_year(read_budget_table(spark, table_path))
@@ -192,14 +196,22 @@ def migrate_budget_table(stored: DataFrame, table_path: str, prior_year: str = "
     ``table_path`` (which may be where ``stored`` was read from).
     """
     spark = stored.sparkSession
-    work_dir(spark)
-    migrated = budget_ops.backfill_budget_years(stored, prior_year).to(BUDGET_SCHEMA).checkpoint(eager=True)
-    staged_replace(spark, migrated, table_path, partition_by=["year"])
+    migrated = budget_ops.backfill_budget_years(stored, prior_year).to(BUDGET_SCHEMA)
+    staged_replace(spark, with_year_key(migrated), table_path, partition_by=[YEAR_KEY])
     return read_budget_table(spark, table_path)
 
 
+def with_year_key(table: DataFrame) -> DataFrame:
+    """Add the partition key of a stored budget table.
+
+    Partitions can't tell an empty year from a missing one, so ``year`` stays
+    in the files and the key is never empty.
+    """
+    return table.withColumn(YEAR_KEY, F.concat(F.lit("y"), "year"))
+
+
 def read_budget_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read a year-partitioned budget table in its declared column order.
+    """Read a stored budget table in its declared column order.
 
     The schema is given explicitly, so ``year`` labels stay text.
     """

@@ -48,13 +48,32 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def restore_table(spark: SparkSession, path: str) -> bool:
+    """Put the newest set-aside copy back if there is no table at ``path``.
+
+    That is the case when :func:`staged_replace` was stopped between its two
+    renames. Returns whether a copy was put back.
+    """
+    target, fs = _fs_path(spark, path.rstrip("/"))
+    if fs.exists(target) or not fs.exists(target.getParent()):
+        return False
+    copies = [s for s in fs.listStatus(target.getParent()) if s.getPath().getName().startswith(f"{target.getName()}.previous-")]
+    if not copies:
+        return False
+    newest = max(copies, key=lambda s: s.getModificationTime())
+    if not fs.rename(newest.getPath(), target):
+        raise OSError(f"could not restore {path} from {newest.getPath()}")
+    return True
+
+
 def staged_replace(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> str | None:
     """Replace the table at ``path`` only once the new copy is completely written.
 
     The copy is written next to ``path`` and then renamed into place; the old
     table is renamed aside, never deleted, and its new location returned (None
     when there was no old table). A stop before the rename leaves the old
-    table untouched, so the job can simply be rerun.
+    table untouched; after a stop between the renames, :func:`restore_table`
+    puts it back.
     """
     token = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{token}"

@@ -123,11 +123,11 @@ def test_in_place_load_rewrites_only_the_load_year(spark, fresh_dir):
     stored.write.partitionBy("year").parquet(table)
     report = [tuple(r) for r in jobs.load_budget_year(grid, schools(spark), table, "26-27", "25-26").collect()]
     assert report == [("25-26", 1, 10), ("26-27", 2, 25)]
-    prior = sorted(os.listdir(os.path.join(table, "year=25-26")))
+    prior = sorted(os.listdir(os.path.join(table, "year_key=y25-26")))
     again = [tuple(r) for r in jobs.load_budget_year(grid, schools(spark), table, "26-27", "25-26").collect()]
     assert again == report
-    assert sorted(os.listdir(os.path.join(table, "year=25-26"))) == prior
-    assert not any(name.startswith("year=__HIVE") for name in os.listdir(table))
+    assert sorted(os.listdir(os.path.join(table, "year_key=y25-26"))) == prior
+    assert not any(name.startswith("year_key=__HIVE") for name in os.listdir(table))
 
 
 def test_failed_load_writes_nothing(spark, fresh_dir):
@@ -153,12 +153,8 @@ def test_load_diff(spark):
     assert (1, 1.0) in got and got[(1, 1.0)] == (2, 30, 28)
 
 
-def test_tab_check_with_a_large_school_dimension(spark, monkeypatch):
-    # Pretend the school list is over the bound: the workbook list is expanded instead.
-    import seatplan.operators.budget as budget_module
-
-    real = budget_module.is_bounded
-    monkeypatch.setattr(budget_module, "is_bounded", lambda df, max_rows=None: "workbook" in df.columns and real(df))
+def test_tab_check_with_several_lists_of_tabs(spark, monkeypatch):
+    monkeypatch.setattr(B, "TABS_PER_LIST", 1)
     grid = grid_case(spark, drop_rows=(1, 7)).where(F.col("tab") != "Tab B")
     got = _sorted(B.budget_tab_check(grid, schools(spark)).collect())
     assert got == _sorted([("W1", "Tab A", "AAA", True, None, 0, False), ("W1", "Tab B", "BBB", False, None, 0, False)])
@@ -170,3 +166,21 @@ def test_load_adds_the_year_column_when_the_table_lacks_it(spark, fresh_dir):
     report = jobs.load_budget_year(grid, schools(spark), table, "26-27", "25-26", stored=stored.drop("year")).collect()
     # Every legacy row becomes 25-26, including those that were tagged 26-27 before the column was lost.
     assert [tuple(r) for r in report] == [("25-26", 3, 50), ("26-27", 2, 25)]
+
+
+def test_load_in_place_restores_a_table_that_a_stop_left_aside(spark, fresh_dir):
+    stored, grid = _load_case(spark)
+    table = os.path.join(fresh_dir, "budget")
+    before = jobs.load_budget_year(grid, schools(spark), table, "26-27", "25-26", stored=stored).collect()
+    os.rename(table, f"{table}.previous-0123456789ab")  # as a stop between the two renames leaves it
+    assert jobs.load_budget_year(grid, schools(spark), table, "26-27", "25-26").collect() == before
+
+
+def test_migration_keeps_empty_years(spark, fresh_dir):
+    table = os.path.join(fresh_dir, "budget")
+    rows = [(1.0, 10, "AAA", 1, ""), (2.0, 20, "AAA", 1, None), (3.0, 30, "AAA", 1, "25-26")]
+    stored = spark.createDataFrame(rows, "grade double, budgeted_enrollment long, school string, program_id long, year string")
+    for source in (stored, None):
+        source = jobs.read_budget_table(spark, table) if source is None else source
+        migrated = jobs.migrate_budget_table(source, table, "24-25")
+        assert sorted((r.grade, r.year) for r in migrated.collect()) == [(1.0, ""), (2.0, "24-25"), (3.0, "25-26")]

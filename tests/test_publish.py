@@ -69,4 +69,4 @@ def test_refresh_logs_rows_students_and_seats(spark, fresh_dir, caplog):
     roster, budget = capacity_case(spark)
     with caplog.at_level("INFO", logger="seatplan"):
         jobs.refresh_capacity(roster, budget, os.path.join(fresh_dir, "s"), os.path.join(fresh_dir, "t"))
-    assert "capacity 26-27: 5 grade rows, 208 students, 448 budgeted seats" in caplog.text
+    assert "rows=5, students=208, seats=448" in caplog.text
