@@ -21,8 +21,10 @@ from seatplan.operators import audits, budget, capacity, forecast, reshape
 from seatplan.plans import jobs
 from seatplan.schemas import CAPACITY_SCHEMA, NEW_STUDENTS_SCHEMA
 from seatplan.session import scoped_path
+from seatplan.sources.grid import tab_rows
 from seatplan.sources.tables import read_table, table_path
 from seatplan.streaming import (
+    INTENT_COUNTS_SCHEMA,
     file_stream,
     read_latest,
     start_capacity_stream,
@@ -38,6 +40,30 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _files(spark: SparkSession, path: str) -> tuple[bool, list]:
+    """Whether the table at ``path`` is a folder, and the status of its files."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory(), list(fs.listStatus(hpath))
+
+
+def _stamps(spark: SparkSession, tables_dir: str, arriving: str, *fixed: str) -> list[str]:
+    """What must stay the same for a stream to go on from its state.
+
+    A single-file table that is replaced is another input, and so is a changed
+    table that the stream only looks up. New parts of an ``arriving`` folder
+    are what the stream is there for.
+    """
+    out = []
+    for name in (arriving, *fixed):
+        folder, files = _files(spark, table_path(tables_dir, name))
+        if name != arriving or not folder:
+            files = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
+            out.append(f"{name}: {files}")
+    return out
+
+
 def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     """The stored table ``name`` read as a stream of arriving Parquet files.
 
@@ -45,9 +71,7 @@ def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> Da
     single-file table is watched in ``tables_dir`` under its own file name.
     """
     path = table_path(tables_dir, name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
+    if _files(spark, path)[0]:
         return file_stream(spark, path, schema)
     return file_stream(spark, tables_dir, schema, pattern=os.path.basename(path))
 
@@ -122,7 +146,7 @@ def capacity_upload_audit(spark: SparkSession, tables_dir: str, *, year: str = C
 def capacity_report_stream(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
     """Capacity report of ``year`` kept current from the roster read as a stream; returns the published report."""
     roster = _t(spark, tables_dir, "roster_rows")
-    out = scoped_path(spark, "capacity_report_stream", tables_dir, year)
+    out = scoped_path(spark, "capacity_report_stream", tables_dir, year, *_stamps(spark, tables_dir, "roster_rows", "budget_rows"))
     stream = _table_stream(spark, tables_dir, "roster_rows", roster.schema)
     query = start_capacity_stream(
         stream,
@@ -202,6 +226,11 @@ def annual_budget_load(
     return jobs.read_budget_table(spark, table_path)
 
 
+def tab_export_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloaded tabs, one CSV text each, as ordered cell grid rows; a tab downloaded twice counts once."""
+    return tab_rows(_t(spark, tables_dir, "tab_exports").select("workbook", "tab", "content").distinct())
+
+
 # --- forecast -------------------------------------------------------------------
 
 
@@ -248,7 +277,10 @@ def incoming_students(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_detail(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
     """New and returning counts per program and grade beside the budgeted seats of ``year``."""
-    incoming = forecast.incoming_students(_new(spark, tables_dir), _returning(spark, tables_dir))
+    returning = forecast.count_returning_students(
+        _t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "intent_responses"), _t(spark, tables_dir, "school_programs")
+    )
+    incoming = forecast.count_incoming_students(_new(spark, tables_dir), returning)
     return forecast.forecast_detail(incoming, _t(spark, tables_dir, "school_programs"), _t(spark, tables_dir, "budget_rows"), year)
 
 
@@ -270,7 +302,7 @@ def flag_transitioning(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_students_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New students appended from the registration stream; returns the sink's rows."""
     regs = _t(spark, tables_dir, "registration_records")
-    out = scoped_path(spark, "new_students_stream", tables_dir)
+    out = scoped_path(spark, "new_students_stream", tables_dir, *_stamps(spark, tables_dir, "registration_records", "school_programs"))
     sink = os.path.join(out, "new_students")
     stream = _table_stream(spark, tables_dir, "registration_records", regs.schema)
     query = start_new_students_stream(stream, _t(spark, tables_dir, "school_programs"), sink, os.path.join(out, "checkpoint"))
@@ -307,13 +339,13 @@ def intent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intent_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer split kept current from the survey read as a stream."""
     responses = _t(spark, tables_dir, "intent_responses")
-    out = scoped_path(spark, "intent_counts_stream", tables_dir)
+    out = scoped_path(spark, "intent_counts_stream", tables_dir, *_stamps(spark, tables_dir, "intent_responses", "roster_rows"))
     stream = _table_stream(spark, tables_dir, "intent_responses", responses.schema)
     query = start_intent_counts_stream(
         stream, _t(spark, tables_dir, "roster_rows"), os.path.join(out, "counts"), os.path.join(out, "checkpoint")
     )
     query.awaitTermination()
-    return read_latest(spark, os.path.join(out, "counts")).orderBy(F.desc("count"), F.asc("student_returning"))
+    return read_latest(spark, os.path.join(out, "counts"), INTENT_COUNTS_SCHEMA).orderBy(F.desc("count"), F.asc("student_returning"))
 
 
 def survey_grade_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

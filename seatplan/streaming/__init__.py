@@ -6,6 +6,7 @@ counted twice. No watermark is set: late rows count whenever they arrive.
 """
 
 from seatplan.streaming.jobs import (
+    INTENT_COUNTS_SCHEMA,
     file_stream,
     read_latest,
     start_capacity_stream,
@@ -13,4 +14,11 @@ from seatplan.streaming.jobs import (
     start_new_students_stream,
 )
 
-__all__ = ["file_stream", "read_latest", "start_capacity_stream", "start_intent_counts_stream", "start_new_students_stream"]
+__all__ = [
+    "INTENT_COUNTS_SCHEMA",
+    "file_stream",
+    "read_latest",
+    "start_capacity_stream",
+    "start_intent_counts_stream",
+    "start_new_students_stream",
+]

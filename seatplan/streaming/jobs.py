@@ -13,6 +13,10 @@ from seatplan.operators.capacity import budget_grade_rows, derive_capacity_colum
 from seatplan.operators.forecast import new_students, roster_rows_per_student
 from seatplan.schemas import CAPACITY_SCHEMA
 
+# Results that a republishing stream keeps.
+KEPT_RESULTS = 4
+INTENT_COUNTS_SCHEMA = T.StructType([T.StructField("student_returning", T.StringType()), T.StructField("count", T.LongType())])
+
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` (names matching ``pattern``) as a stream.
@@ -31,30 +35,35 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 def _publish_batch(report: DataFrame, output_path: str, epoch_id: int) -> None:
-    """Write one batch's full result as partition ``batch_id=<epoch_id>`` of ``output_path``.
+    """Write one batch's full result, with its ``batch_id``, to one of a few slots of ``output_path``.
 
-    Dynamic partition overwrite commits the partition only when it is
-    complete and replaces only that partition, so a replayed batch rewrites
-    itself and readers never see a half-written result.
+    The slots are used in turn, so the output keeps the last ``KEPT_RESULTS``
+    results however long the stream runs. Dynamic partition overwrite commits a
+    slot only when it is complete and replaces only that slot, so a replayed
+    batch rewrites itself and readers never see a half-written result.
     """
     (
         report.withColumn("batch_id", F.lit(epoch_id).cast("long"))
+        .withColumn("slot", F.lit(epoch_id % KEPT_RESULTS))
         .coalesce(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("slot")
         .parquet(output_path)
     )
 
 
 def read_latest(spark: SparkSession, output_path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The result most recently published by a republishing stream at ``output_path``."""
+    """The result most recently published by a republishing stream at ``output_path``.
+
+    With ``schema``, a stream that has published no row yet gives an empty result.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
     published = reader.parquet(output_path)
     latest = published.agg(F.max("batch_id").alias("_latest"))
-    return published.join(latest, published["batch_id"] == latest["_latest"], "left_semi").drop("batch_id")
+    return published.join(latest, published["batch_id"] == latest["_latest"], "left_semi").drop("batch_id", "slot")
 
 
 def start_capacity_stream(
@@ -70,8 +79,8 @@ def start_capacity_stream(
 
     Roster rows of the year are counted per school and grade in the
     streaming state (one small row per group); after each batch the whole
-    report is rebuilt from those counts and the budget, and published as a
-    new ``batch_id`` partition (read the current one with :func:`read_latest`).
+    report is rebuilt from those counts and the budget, and published
+    (read the current one with :func:`read_latest`).
     A roster row of the year with a NULL grade fails the query when it arrives.
     """
     checked = roster_stream.where(
@@ -105,7 +114,7 @@ def start_intent_counts_stream(
 ) -> StreamingQuery:
     """Keep the answer split of rostered respondents at ``output_path`` current.
 
-    Each batch publishes the full split as a new ``batch_id`` partition (read
+    Each batch publishes the full split (read
     the current one with :func:`read_latest`).
 
     The fixed roster is reduced once to rows per student and checkpointed, so

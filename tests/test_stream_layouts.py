@@ -21,3 +21,31 @@ def test_folder_of_parts_and_single_file_give_the_same_stream(spark, data_root,
     from_file = queries.new_students_stream(spark, source).collect()
     assert len(from_parts) == len(from_file) > 0
     assert not diff(from_parts, from_file)
+
+
+def test_a_replaced_table_file_gives_the_batch_result(spark, fresh_dir):
+    import glob
+    import os
+
+    from seatplan.plans import queries
+
+    def put(name, rows, schema):
+        folder = f"{fresh_dir}/{name}-{len(os.listdir(fresh_dir))}.new"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
+        os.replace(glob.glob(f"{folder}/part-*.parquet")[0], f"{fresh_dir}/{name}.parquet")
+
+    roster = "student_number long, school_name string, grade_level long, year string"
+    answer = (
+        "response_id long, student_id long, student_name string, grade string, program_id long, "
+        "student_returning string, school_attending string, submitted_at timestamp"
+    )
+    put("roster_rows", [(i, "AAA", 1, "26-27") for i in range(3)], roster)
+    put("budget_rows", [(1.0, 10, "AAA", 1, "26-27")], "grade double, budgeted_enrollment long, school string, program_id long, year string")
+    put("intent_responses", [(1, 99, "A", "K", 1, "Yes", None, None)], answer)
+    counted = lambda: [(r.student_count, r.budgeted_enrollment) for r in queries.capacity_report_stream(spark, fresh_dir).collect()]
+    assert counted() == counted() == [(3, 10)]
+    assert queries.intent_counts_stream(spark, fresh_dir).collect() == []
+    put("roster_rows", [(i, "AAA", 1, "26-27") for i in range(7)], roster)
+    assert counted() == [(7, 10)]
+    put("budget_rows", [(1.0, 20, "AAA", 1, "26-27")], "grade double, budgeted_enrollment long, school string, program_id long, year string")
+    assert counted() == [(7, 20)]
