@@ -17,13 +17,13 @@ spreadsheet is small. Rows keep their place in the file as a 0-based row_idx.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A quoted field (quotes in it doubled) or a plain one, and what ends it.
-FIELD = re.compile(r'(?:"((?:[^"]+|"")*)"([^,\r\n]*)|([^,\r\n]*))(,|\r\n|\n|\r|\Z)')
+# A field, quoted (quotes in it doubled) or plain, and a record of such fields.
+# The group is atomic: what starts as a quoted field is never read as a plain one.
+FIELD = r'(?>"(?:[^"]|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
+RECORD = rf"(?:{FIELD},)*+{FIELD}(?:\r\n|\n|\r)"
 LAYOUTS = ("files", "partitioned")
 
 
@@ -37,28 +37,35 @@ def _path_segment(path: Column, from_end: int) -> Column:
     return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
 
 
-def parse_tab(content: str | None, width: int | None = None) -> list[list[str | None]]:
-    """The records of one CSV file as cells; trailing missing cells are cut.
+def _cell(field: Column) -> Column:
+    """The value of a field that ends in a comma; NULL if it is empty and not quoted."""
+    text = F.left(field, F.length(field) - 1)
+    quoted = F.regexp_extract(text, r'(?s)^"((?:[^"]|"")*+)"(.*)$', 1)
+    rest = F.regexp_extract(text, r'(?s)^"((?:[^"]|"")*+)"(.*)$', 2)
+    return F.when(text.rlike(r'^"(?:[^"]|"")*+"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)).when(text != "", text)
+
+
+def parse_tab(content: Column, width: int | None = None) -> Column:
+    """The records of one CSV file as arrays of cells; trailing missing cells are cut.
 
     An empty field is missing, a quoted empty one is empty text. A blank line
     is a record without cells. A byte-order mark is skipped. With ``width``, a
     record with more fields is an error.
     """
-    content = (content or "").removeprefix("\ufeff")
-    records, cells, at = [], [], 0
-    while at < len(content) or cells:
-        field = FIELD.match(content, at)
-        quoted, rest, plain, end = field.groups()
-        cells.append(plain or None if quoted is None else quoted.replace('""', '"') + rest)
-        at = field.end()
-        if end != ",":
-            if width is not None and len(cells) > width:
-                raise ValueError(f"record {len(records)} has {len(cells)} fields, over the width of {width}")
-            while cells and cells[-1] is None:
-                cells.pop()
-            records.append(cells)
-            cells = []
-    return records
+    text = F.regexp_replace(content, "^\ufeff", "")
+    text = F.when(text.rlike(r"[^\r\n]\z"), F.concat(text, F.lit("\n"))).otherwise(text)
+
+    def cells(record: Column) -> Column:
+        fields = F.regexp_extract_all(F.concat(F.regexp_replace(record, r"(?:\r\n|\n|\r)\z", ""), F.lit(",")), F.lit(f"{FIELD},"), F.lit(0))
+        values = F.transform(fields, _cell)
+        filled = F.array_max(F.transform(values, lambda v, i: F.when(v.isNotNull(), i + 1)))
+        cut = F.slice(values, 1, F.coalesce(filled, F.lit(0)))
+        if width is None:
+            return cut
+        message = F.concat(F.lit("a record has "), F.size(fields), F.lit(f" fields, over the width of {width}"))
+        return F.when(F.size(fields) > width, F.raise_error(message).cast("array<string>")).otherwise(cut)
+
+    return F.transform(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)), cells)
 
 
 def tab_rows(exports: DataFrame, content: str = "content", width: int | None = None) -> DataFrame:
@@ -66,8 +73,7 @@ def tab_rows(exports: DataFrame, content: str = "content", width: int | None = N
 
     Repeated exports repeat their rows.
     """
-    parse = F.udf(lambda text: parse_tab(text, width), "array<array<string>>")
-    rows = exports.select("workbook", "tab", F.posexplode(parse(F.col(content))).alias("row_idx", "cells"))
+    rows = exports.select("workbook", "tab", F.posexplode(parse_tab(F.col(content), width)).alias("row_idx", "cells"))
     return rows.withColumn("row_idx", F.col("row_idx").cast("long"))
 
 
@@ -105,7 +111,8 @@ def grid_scan(
         return F.when(value != "__HIVE_DEFAULT_PARTITION__", F.url_decode(value))
 
     # A tab's folder may hold several files: their rows follow each other by file name.
-    parse = F.udf(lambda text: parse_tab(text, width), "array<array<string>>")
-    tabs = files.select(key(3).alias("workbook"), key(2).alias("tab"), "_file", parse("content").alias("rows"))
-    joined = tabs.groupBy("workbook", "tab").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_file", "rows"))), lambda f: f["rows"])).alias("rows"))
-    return joined.select("workbook", "tab", F.posexplode("rows").alias("row_idx", "cells")).withColumn("row_idx", F.col("row_idx").cast("long"))
+    tabs = files.select(key(3).alias("workbook"), key(2).alias("tab"), "_file", parse_tab(F.col("content"), width).alias("rows"))
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("_file", "rows"))), lambda f: f["rows"])
+    joined = tabs.groupBy("workbook", "tab").agg(F.flatten(in_order).alias("rows"))
+    rows = joined.select("workbook", "tab", F.posexplode("rows").alias("row_idx", "cells"))
+    return rows.withColumn("row_idx", F.col("row_idx").cast("long"))

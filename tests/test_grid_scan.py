@@ -73,3 +73,21 @@ def test_cells_of_real_exports_come_back_in_full(spark, fresh_dir):
     assert [r.row_idx for r in got] == list(range(5))
     with pytest.raises(PySparkException, match="over the width of 26"):
         grid_scan(spark, fresh_dir, width=26, layout="files").collect()
+
+
+def test_downloaded_tabs_equal_a_plain_csv_reader(spark, data_root):
+    import csv
+    import io
+
+    from seatplan.plans.queries import tab_export_scan
+
+    tables = f"{data_root}/sf0.01"
+    got = {}
+    for r in tab_export_scan(spark, tables).orderBy("workbook", "tab", "row_idx").collect():
+        got.setdefault((r.workbook, r.tab), []).append([c or "" for c in r.cells])
+    exports = {(r.workbook, r.tab): r.content for r in spark.read.parquet(f"{tables}/tab_exports.parquet").collect()}
+    assert got.keys() == exports.keys()
+    for key, content in exports.items():
+        rows = list(csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")))
+        width = max(map(len, rows))
+        assert [r + [""] * (width - len(r)) for r in got[key]] == [r + [""] * (width - len(r)) for r in rows]
