@@ -1,5 +1,5 @@
 """DataFrame -> DataFrame transformations of the seat-planning jobs."""
 
-from seatplan.operators import audits, budget, capacity, forecast, reshape
+from seatplan.operators import admissions, audits, budget, capacity, cohorts, forecast, reshape
 
-__all__ = ["audits", "budget", "capacity", "forecast", "reshape"]
+__all__ = ["admissions", "audits", "budget", "capacity", "cohorts", "forecast", "reshape"]

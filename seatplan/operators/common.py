@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatplan.session import work_dir
+
 # Largest lookup (school dimension and the like) sent whole to every task.
 # A network has tens to a few thousand programs; above this bound the join
 # falls back to a shuffle join, which AQE may still turn into a broadcast.
@@ -69,6 +71,27 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> Dat
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_chunk", "_copy")
 
 
+def number_rows(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
+    """Number the rows of each group from 1 in ``order``, which must leave no ties.
+
+    A group may hold a large share of all rows, so it isn't sorted in one task:
+    the rows are dealt to tasks in ranges, and each range goes on from the
+    counts of those before it. The ranges are checkpointed, so that a lost
+    executor can't change them in between.
+    """
+    work_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_range").alias("_r"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    same = F.col("_range") == F.col("_r")
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    within = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    numbered = ranged.withColumn(name, within).join(starts, same)
+    return numbered.withColumn(name, (F.col(name) + F.col("_start")).cast("long")).select(*df.columns, name)
+
+
 def validate_schools(schools: DataFrame, keys=("program_id", "school", "full_name", "tab")) -> None:
     """Raise when a lookup key of the school dimension repeats or is NULL.
 

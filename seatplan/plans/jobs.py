@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatplan.operators import budget as budget_ops
-from seatplan.operators.capacity import capacity_report
+from seatplan.operators.capacity import capacity_history, capacity_report
 from seatplan.operators.common import validate_schools
 from seatplan.schemas import BUDGET_SCHEMA, CAPACITY_SCHEMA
 from seatplan.session import work_dir
-from seatplan.sources.sinks import overwrite_table, restore_table, staged_replace, write_csv_snapshot
+from seatplan.sources.grid import tab_rows
+from seatplan.sources.sinks import overwrite_table, restore_table, staged_replace, table_exists, write_csv_snapshot
 
 # Partition column of stored budget tables.
 YEAR_KEY = "year_key"
@@ -216,3 +217,62 @@ def read_budget_table(spark: SparkSession, table_path: str) -> DataFrame:
     The schema is given explicitly, so ``year`` labels stay text.
     """
     return spark.read.schema(BUDGET_SCHEMA).parquet(table_path).select(*BUDGET_SCHEMA.fieldNames())
+
+
+def newest_workbook(exports: DataFrame) -> DataFrame:
+    """The downloaded tabs of the workbook exported last (of equals, the last by name), each once."""
+    newest = exports.agg(F.max(F.struct("exported_at", "workbook")).alias("newest")).first()["newest"]
+    if newest is None:
+        raise ValueError("there is no downloaded workbook")
+    return exports.where(F.col("workbook") == newest["workbook"]).dropDuplicates(["workbook", "tab"])
+
+
+def roll_over_year(
+    exports: DataFrame,
+    schools: DataFrame,
+    stored: DataFrame,
+    roster: DataFrame,
+    folder: str,
+    new_year: str = "26-27",
+    prior_year: str = "25-26",
+) -> DataFrame:
+    """Start ``new_year``: load its budget, keep the prior year's capacity report, publish the new one.
+
+    ``exports`` holds the CSV text of each downloaded tab; the newest workbook
+    is loaded. All checks - tabs, headers, the rules of the capacity report -
+    come before the first write. Then ``folder`` gets three tables:
+
+    * ``budgeted_enrollment``: ``stored`` with ``new_year`` replaced and
+      untagged rows put into ``prior_year``; not written again if unchanged;
+    * ``capacity_<prior_year>``: the prior year's report, written once and
+      left alone by later runs;
+    * ``budgeted_enrollment_capacity``: the new year's report alone.
+
+    Returns both reports as they are over this budget.
+    """
+    spark = exports.sparkSession
+    work_dir(spark)
+    validate_schools(schools)
+    grid = tab_rows(newest_workbook(exports))
+    extract = budget_ops.extract_budget_grid(grid, schools, new_year).to(BUDGET_SCHEMA).checkpoint(eager=True)
+    if extract.isEmpty():
+        raise ValueError(f"budget extract for {new_year} is empty; nothing was written")
+    budget = budget_ops.replace_year(stored, extract, new_year, prior_year).to(BUDGET_SCHEMA).checkpoint(eager=True)
+    live = capacity_report(roster, budget, new_year).to(CAPACITY_SCHEMA).checkpoint(eager=True)
+    of_prior = F.col("year") == F.lit(prior_year)
+    prior = capacity_history(roster.where(of_prior), budget.where(of_prior)).to(CAPACITY_SCHEMA).checkpoint(eager=True)
+
+    budget_path = f"{folder}/budgeted_enrollment"
+    restore_table(spark, budget_path)
+    if not table_exists(spark, budget_path) or not _same_rows(read_budget_table(spark, budget_path), budget):
+        staged_replace(spark, with_year_key(budget), budget_path, partition_by=[YEAR_KEY])
+    frozen_path = f"{folder}/capacity_{prior_year}"
+    if not table_exists(spark, frozen_path):
+        staged_replace(spark, prior, frozen_path)
+    overwrite_table(live, f"{folder}/budgeted_enrollment_capacity", CAPACITY_SCHEMA)
+    return live.unionByName(prior)
+
+
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows, each as often."""
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()

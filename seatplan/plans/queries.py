@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatplan.operators import audits, budget, capacity, forecast, reshape
+from seatplan.operators import admissions, audits, budget, capacity, cohorts, forecast, reshape
 from seatplan.plans import jobs
 from seatplan.schemas import CAPACITY_SCHEMA, NEW_STUDENTS_SCHEMA
 from seatplan.session import scoped_path
@@ -231,6 +231,21 @@ def tab_export_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tab_rows(_t(spark, tables_dir, "tab_exports").select("workbook", "tab", "content").distinct())
 
 
+def school_year_rollover(
+    spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR, prior_year: str = PRIOR_YEAR
+) -> DataFrame:
+    """Load the newest downloaded workbook as ``year``, keep the prior year's report, publish the new one; returns both."""
+    return jobs.roll_over_year(
+        _t(spark, tables_dir, "tab_exports"),
+        _t(spark, tables_dir, "school_programs"),
+        _t(spark, tables_dir, "budget_rows"),
+        _t(spark, tables_dir, "roster_rows"),
+        scoped_path(spark, "school_year_rollover", tables_dir, year, prior_year),
+        year,
+        prior_year,
+    )
+
+
 # --- forecast -------------------------------------------------------------------
 
 
@@ -310,6 +325,42 @@ def new_students_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(NEW_STUDENTS_SCHEMA).parquet(sink)
 
 
+# --- cohorts and admissions -------------------------------------------------------
+
+
+def student_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many students of each school and grade stayed, moved or left a year later."""
+    return cohorts.student_retention(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "school_programs"))
+
+
+def cohort_survival_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next year's students per school and grade, from how classes changed when they moved up."""
+    return cohorts.cohort_survival_forecast(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "school_programs"))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survey's forecast against who came back, per program and answer."""
+    return cohorts.forecast_backtest(_t(spark, tables_dir, "intent_responses"), _t(spark, tables_dir, "roster_rows"))
+
+
+def admissions_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicants per school and cohort, through to where they registered."""
+    return admissions.admissions_funnel(
+        _t(spark, tables_dir, "application_records"), _t(spark, tables_dir, "registration_records"), _t(spark, tables_dir, "school_programs")
+    )
+
+
+def waitlist_offers(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """The waitlist of ``year`` in order, with the offers that the open seats allow."""
+    return admissions.waitlist_offers(
+        _t(spark, tables_dir, "application_records"),
+        _t(spark, tables_dir, "school_programs"),
+        _t(spark, tables_dir, "budget_rows"),
+        _t(spark, tables_dir, "roster_rows"),
+        year,
+    )
+
+
 # --- reshaping --------------------------------------------------------------------
 
 

@@ -48,6 +48,12 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``."""
+    target, fs = _fs_path(spark, path)
+    return fs.exists(target)
+
+
 def restore_table(spark: SparkSession, path: str) -> bool:
     """Put the newest set-aside copy back if there is no table at ``path``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from seatplan.operators.common import lookup
+from seatplan.operators.common import lookup, number_rows
 from seatplan.operators.forecast import new_students
 from tests.tables import REGISTRATIONS, schools
 
@@ -65,3 +65,17 @@ def test_forecast_does_not_copy_rows(spark):
     assert "Generate" not in detail._jdf.queryExecution().optimizedPlan().toString()
     rows = sorted((r.grade, r.new, r.returning, r.budgeted_enrollment) for r in detail.collect())
     assert rows == [("1", 1, 0, 9), ("2", 0, 5, None)]
+
+
+def test_number_rows_goes_on_across_ranges(spark):
+    # One group holds most rows, so it spans many ranges.
+    rows = [("hot", (i * 37) % 1000) for i in range(1000)] + [("b", 5), ("b", 2), (None, 9)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(6)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        got = {(r.k, r.v): r.n for r in number_rows(df, ["k"], ["v"], "n").collect()}
+    finally:
+        spark.conf.set(coalesce, before)
+    assert got == {("hot", v): v + 1 for v in range(1000)} | {("b", 2): 1, ("b", 5): 2, (None, 9): 1}
