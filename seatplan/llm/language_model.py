@@ -6,40 +6,45 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatplan.llm.rows import materialize, require
 from seatplan.llm.words import hash_words, parts, split_words, sum_by_text
 
-# Shares of all training tokens. As shares of a whole, they bound how many
-# words can reach them: 3.4 million words, 34,000 contexts, 1 million arcs.
+# Shares of all training tokens. As shares of a whole, they bound how many words
+# and pairs can reach them: 3.4 million words, 1 million arcs.
 COMMON_WORD = 3e-7
-CONTEXT_WORD = 3e-5
 ARC = 1e-6
+# Pairs seen less often say nothing of their own, whatever the size of the corpus.
+MIN_PAIR = 2
 DISCOUNT = 0.5
+# Bits of a map of the pairs in the table, by the first bits of their keys; it saves lookups of pairs that aren't there.
+MAP_BITS = 27
 # The end of a text is a token; no word can be a space.
 END = int(hash_words(pa.array([" "])).view(np.int64)[0])
 
 
 class LanguageModel(NamedTuple):
-    """``counts`` (key, n) has every training token; the arrays are the automaton over the common ones.
+    """The arrays are the automaton over common words and pairs; ``table`` has all words and pairs.
 
     Words are sorted by key. Word i leads to its state, whose arcs are the keys
     ``i * len(words) + j``. A word without an arc takes the state's failure arc
-    (``fail``) to the root, which knows every word's own probability.
+    (``fail``) to the root, which knows every word's own probability; an arc's
+    gain is what it adds to that. ``table`` (key, known, base, gain) says the
+    same of each word (known = 1) and pair (known = 0).
     """
 
-    counts: DataFrame
+    table: DataFrame
     tokens: int
     distinct: int
     words: np.ndarray
     word_counts: np.ndarray
-    arcs: np.ndarray
-    arc_scores: np.ndarray
     fail: np.ndarray
+    arcs: np.ndarray
+    arc_gains: np.ndarray
+    pair_map: np.ndarray
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -68,43 +73,80 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"key": keys, "n": np.append(n, len(part)).astype(np.int64)})
 
 
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in parts(batch.column(0)):
+            words = split_words(part, lower=True)
+            keys = np.append(hash_words(words.distinct).view(np.int64), END)
+            codes = np.insert(words.codes.astype(np.int64), words.starts[1:], len(keys) - 1)
+            inner = codes[:-1] != len(keys) - 1  # no pair spans two texts
+            found, n = np.unique(codes[:-1][inner] * len(keys) + codes[1:][inner], return_counts=True)
+            yield pa.record_batch({"first": keys[found // len(keys)], "second": keys[found % len(keys)], "n": n.astype(np.int64)})
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One key for two words' keys; ``_pair_key`` gives the same for columns."""
+    first = first.view(np.uint64)
+    return ((first << np.uint64(21)) | (first >> np.uint64(43))).view(np.int64) ^ second
+
+
+def _pair_key(first: str, second: str) -> Column:
+    turned = F.shiftleft(first, 21).bitwiseOR(F.shiftrightunsigned(first, 43))
+    return turned.bitwiseXOR(F.col(second))
+
+
+def _map_pairs(pairs: DataFrame) -> np.ndarray:
+    """The map of ``pairs``, eight bits a byte. It has a fixed size; the fuller it is, the fewer lookups it saves."""
+    bit = F.shiftrightunsigned(_pair_key("first", "second"), 64 - MAP_BITS) + 1
+    blocks = pairs.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("block"))
+    out = np.zeros(1 << (MAP_BITS - 3), np.uint8)
+    for block, bits in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit"))).collect():
+        out[(block - 1) * len(bits) : block * len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
+
 def fit_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
-    """Count the words of all ``texts`` (A-Z folded; NULL is empty) and build the automaton.
+    """Count the words and word pairs of all ``texts`` (A-Z folded; NULL is empty) and build the model.
 
-    Every count stays in a distributed table. The automaton, which each task
-    gets, holds words and pairs by their share of all tokens, so its size is
-    bounded whatever the corpus. Pairs are smoothed by absolute discounting.
+    Every word and every pair seen at least twice is in a distributed table. The
+    automaton, which each task gets, only saves lookups: it holds words and pairs
+    by their share of all tokens, so its size is bounded whatever the corpus.
+    Pairs are smoothed by absolute discounting.
     """
     require(texts, text)
     texts = texts.select(text)
     counts = texts.mapInArrow(_word_counts, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
     counts = materialize(counts)
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = counts.where(F.col("n") >= tokens * COMMON_WORD).toPandas().sort_values("key")
-    words, n = common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-    contexts = n >= tokens * CONTEXT_WORD
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in parts(batch.column(0)):
-                keys, at, starts = _tokens(part, words)
-                inner = np.ones(len(at), bool)
-                inner[starts[:-1]] = False
-                before, after = at[:-1][inner[1:]], at[1:][inner[1:]]
-                both = (before >= 0) & (after >= 0)
-                both[both] = contexts[before[both]] & contexts[after[both]]
-                found, n = np.unique(before[both] * len(words) + after[both], return_counts=True)
-                yield pa.record_batch({"arc": found, "n": n.astype(np.int64)})
-
-    arcs = texts.mapInArrow(pairs, "arc bigint, n bigint").groupBy("arc").agg(F.sum("n").alias("n"))
-    arcs = arcs.where(F.col("n") >= max(2.0, tokens * ARC)).toPandas().sort_values("arc")
-    arc, seen = arcs["arc"].to_numpy(np.int64), arcs["n"].to_numpy(float)
-    first, second = arc // max(1, len(words)), arc % max(1, len(words))
-    direct = (seen - DISCOUNT) / n[first]
-    left = 1 - np.bincount(first, direct, len(words))
-    own = (n + 1) / (tokens + distinct + 1)
-    scores = np.log10(direct + left[first] * own[second])
-    return LanguageModel(counts, tokens, distinct, words, n, arc, scores, np.log10(np.maximum(left, 1e-12)))
+    pairs = texts.mapInArrow(_pair_counts, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    pairs = materialize(pairs.where(F.col("n") >= MIN_PAIR))
+    # What discounting and rare pairs leave of a word's count is free for words that don't follow it in the table.
+    taken = pairs.groupBy(F.col("first").alias("key")).agg((F.sum("n") - DISCOUNT * F.count(F.lit(1))).alias("taken"))
+    words = materialize(counts.join(taken, "key", "left").select("key", "n", (F.col("n") - F.coalesce("taken", F.lit(0.0))).alias("free")))
+    is_common = F.col("n") >= tokens * COMMON_WORD
+
+    def with_word(pairs: DataFrame, side: str, value: str) -> DataFrame:
+        """Add a word's ``value``. Common words are sent to every task, so that no key of the shuffle is hot."""
+        common, rare = (words.where(x).select(F.col("key").alias(side), F.col(value).alias(f"{side}_{value}")) for x in (is_common, ~is_common))
+        common = F.broadcast(common)
+        return pairs.join(common, side).unionByName(pairs.join(common, side, "left_anti").join(rare, side))
+
+    own = (F.col("second_n") + 1) / F.lit(tokens + distinct + 1)
+    gain = F.log10(1 + (F.col("n") - DISCOUNT) / F.col("first_free") / own)
+    gains = lambda pairs: with_word(with_word(pairs, "first", "free"), "second", "n").select("first", "second", gain.alias("gain"))
+    common = words.where(is_common).toPandas().sort_values("key")
+    keys, n = common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
+    arcs = gains(pairs.where(F.col("n") >= tokens * ARC)).toPandas()
+    first, second = _find(keys, arcs["first"].to_numpy(np.int64)), _find(keys, arcs["second"].to_numpy(np.int64))
+    held = (first >= 0) & (second >= 0)
+    arc, arc_gains = (first * len(keys) + second)[held], arcs["gain"].to_numpy(float)[held]
+    order = np.argsort(arc)
+    table = words.where(~is_common).select(
+        "key", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.log10(F.col("free") / F.col("n")).alias("gain")
+    )
+    table = table.unionByName(gains(pairs).select(_pair_key("first", "second").alias("key"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), "gain"))
+    fail = np.log10(common["free"].to_numpy(float) / n)
+    return LanguageModel(table, tokens, distinct, keys, n, fail, arc[order], arc_gains[order], _map_pairs(pairs))
 
 
 def score_texts(df: DataFrame, model: LanguageModel, keep: list[str], text: str = "text") -> DataFrame:
@@ -117,14 +159,14 @@ def score_texts(df: DataFrame, model: LanguageModel, keep: list[str], text: str
     an empty result.
 
     The automaton reads a text once from left to right. Its state is the last
-    word, if that is a context; the arcs taken and failed add up. Words that are
-    too rare for it are looked up in the table of all counts by a join. None of
+    word; the arcs taken and failed add up. Words and pairs that are too rare for
+    it are looked up in the table by a join, and add to the same sums. None of
     them can be frequent, so no key is hot.
     """
     require(df, text, *keep)
     names = [f"k{i}" for i in range(len(keep))]
     rows = df.select(*[F.col(c).alias(n) for c, n in zip(keep, names)], F.col(text).alias("text")).withColumn("row", F.monotonically_increasing_id())
-    sent = df.sparkSession.sparkContext.broadcast(model._replace(counts=None))
+    sent = df.sparkSession.sparkContext.broadcast(model._replace(table=None))
     total = model.tokens + model.distinct + 1
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,50 +175,56 @@ def score_texts(df: DataFrame, model: LanguageModel, keep: list[str], text: str
             start = 0
             for part in parts(batch.column("text")):
                 keys, at, starts = _tokens(part, m.words)
-                rare, state = at < 0, np.concatenate([[-1], at[:-1]])
-                state[starts[:-1]] = -1
-                own = np.where(rare, 0, np.log10((m.word_counts[at] + 1) / total)) if len(m.words) else np.zeros(len(at))
-                arc = _find(m.arcs, np.where(rare | (state < 0), -1, state * len(m.words) + at))
-                failed = np.where(state >= 0, m.fail[state], 0) if len(m.words) else np.zeros(len(at))
-                gain = np.where(arc >= 0, m.arc_scores[arc] - own, failed) if len(m.arcs) else failed
-                ends = np.concatenate([[0], np.cumsum(rare)])[starts]
+                rare, inner = at < 0, np.ones(len(at), bool)
+                inner[starts[:-1]] = False
+                before = np.concatenate([[-1], at[:-1]])
+                before[~inner] = -1
+                own, failed = np.full(len(at), -np.log10(total)), np.zeros(len(at))
+                own[~rare] += np.log10(m.word_counts[at[~rare]] + 1)
+                failed[before >= 0] = m.fail[before[before >= 0]]
+                arc = _find(m.arcs, np.where(rare | (before < 0), -1, before * len(m.words) + at))
+                failed[arc >= 0] += m.arc_gains[arc[arc >= 0]]
+                # What the automaton lacks: rare words, and pairs without an arc.
+                pairs = _pair_keys(np.roll(keys, 1), keys)
+                bit = pairs.view(np.uint64) >> np.uint64(64 - MAP_BITS)
+                mapped = (m.pair_map[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                asked = np.column_stack([rare, inner & (arc < 0) & mapped])
+                wanted = np.column_stack([keys, pairs])[asked]
+                ends = np.concatenate([[0], np.cumsum(asked.sum(axis=1))])[starts]
                 n = np.diff(starts)
                 values = {
                     "n_tokens": n,
-                    "n_common": n - np.diff(ends),
+                    "n_common": sum_by_text(~rare, starts).astype(np.int64),
                     "base": sum_by_text(own, starts),
-                    "gain": sum_by_text(gain, starts),
-                    "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[rare])),
+                    "gain": sum_by_text(failed, starts),
+                    "asked": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(wanted)),
                 }
                 same = batch.slice(start, len(part))
                 start += len(part)
                 yield pa.record_batch({**{c: same.column(c) for c in [*names, "row"]}, **values})
 
     kept = ", ".join(f"{n} {df.schema[c].dataType.simpleString()}" for c, n in zip(keep, names))
-    walked = rows.mapInArrow(walk, f"{kept}, row bigint, n_tokens bigint, n_common bigint, base double, gain double, rare array<bigint>")
-    # One row for the text itself, under a key of its own, and one for each rare word.
+    walked = rows.mapInArrow(walk, f"{kept}, row bigint, n_tokens bigint, n_common bigint, base double, gain double, asked array<bigint>")
+    # One row for the text itself, under a key of its own, and one for each word and pair to look up.
     head = F.struct(*names, "n_tokens", "n_common", "base", "gain")
-    keys = F.concat(F.array(F.lit(None).cast("bigint")), "rare")
+    keys = F.concat(F.array(F.lit(None).cast("bigint")), "asked")
     looked = (
         walked.select("row", head.alias("head"), F.posexplode(keys).alias("place", "key"))
         .withColumn("head", F.when(F.col("place") == 0, F.col("head")))
         .withColumn("key", F.coalesce("key", F.xxhash64("row")))
         .drop("place")
-        .join(model.counts.where(F.col("n") < model.tokens * COMMON_WORD), "key", "left")
+        .join(model.table, "key", "left")
+        .where("head is not null or known is not null")
     )
-    word = F.col("head").isNull()
+    of_asked = lambda c: F.coalesce(F.sum(F.when(F.col("head").isNull(), F.col(c))), F.lit(0))
     return (
         looked.groupBy("row")
-        .agg(
-            F.max("head").alias("head"),
-            F.sum(F.when(word & F.col("n").isNotNull(), 1).otherwise(0)).alias("known"),
-            F.coalesce(F.sum(F.when(word, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(total)))), F.lit(0.0)).alias("rare"),
-        )
+        .agg(F.max("head").alias("head"), *[of_asked(c).alias(c) for c in ("known", "base", "gain")])
         .select(
             *[F.col(f"head.{n}").alias(c) for c, n in zip(keep, names)],
             F.col("head.n_tokens").alias("n_tokens"),
             (F.col("head.n_common") + F.col("known")).alias("n_known"),
-            (F.col("head.base") + F.col("rare")).alias("base_score"),
-            (F.col("head.base") + F.col("head.gain") + F.col("rare")).alias("score"),
+            (F.col("head.base") + F.col("base")).alias("base_score"),
+            (F.col("head.base") + F.col("base") + F.col("head.gain") + F.col("gain")).alias("score"),
         )
     )
