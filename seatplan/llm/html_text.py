@@ -26,6 +26,8 @@ BOILERPLATE_NAME = re.compile(
     r"consent|notices?|popup|modal|comments?|respond|disqus|share|social|related|breadcrumbs?|newsletter|subscribe|pagination|widget|toolbar)(?![a-z])"
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+# Characters of plain text from which a block counts as a paragraph of prose.
+PROSE = 80
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
@@ -143,17 +145,49 @@ def weigh(root: Node) -> list[Node]:
     return nodes
 
 
-def main_nodes(root: Node) -> set[int]:
-    """Elements (by id) whose subtrees are the article.
+def _is_links(node: Node) -> bool:
+    return node.tag not in INLINE and node.chars > 0 and 2 * node.link_chars > node.chars
 
-    The element with the largest density sum is its core. The least dense
-    element between it and the body sets the threshold; wherever the page is at
-    least that dense, the subtree with the largest sum belongs to it as well.
+
+def _whole_article(nodes: list[Node], core: Node, parent: dict[int, Node]) -> Node:
+    """The outermost article element around ``core``, else the outermost main element.
+
+    Without either, it is the smallest element that holds the core, the page's
+    top headings and all its paragraphs of prose, in whatever sections they are.
+    """
+
+    around = [core]
+    while id(around[-1]) in parent:
+        around.append(parent[id(around[-1])])
+    around.reverse()
+    for tag in ("article", "main"):
+        if found := [n for n in around if n.tag == tag]:
+            return found[0]
+    meets = {id(n): i for i, n in enumerate(around)}  # how deep each element's path leaves that of the core
+    depth = len(around) - 1
+    for node in nodes:
+        at = meets.setdefault(id(node), meets[id(parent[id(node)])] if node is not around[0] else 0)
+        own = node.chars - sum(x.chars for x in node.items if isinstance(x, Node) and x.tag not in INLINE)
+        if node.tag == "h1" and node.chars or node.tag not in INLINE and own >= PROSE and not _is_links(node):
+            depth = min(depth, at)
+    return around[depth]
+
+
+def main_nodes(root: Node) -> tuple[set[int], set[int]]:
+    """Elements (by id) whose subtrees are the article, and lists of links in them that aren't.
+
+    The element with the largest density sum is the article's core. The article
+    or main element around it belongs to it whole, as sections of one article
+    differ in density. Pages without such an element may have menus that
+    nothing marks, so there blocks that are mostly links are left out. The least
+    dense element between the core and the body sets a threshold; wherever the
+    page is at least that dense, the subtree with the largest sum belongs to the
+    article in any case.
     """
     nodes = weigh(root)
     best = max(nodes, key=lambda n: n.total)
     if not best.total:
-        return {id(root)}
+        return {id(root)}, set()
     parent = {id(x): n for n in nodes for x in n.items if isinstance(x, Node)}
     threshold, node = best.density, best
     while node is not root:
@@ -162,10 +196,18 @@ def main_nodes(root: Node) -> set[int]:
     top = {}
     for node in reversed(nodes):
         top[id(node)] = max([node, *(top[id(x)] for x in node.items if isinstance(x, Node))], key=lambda n: n.total)
-    return {id(top[id(n)]) for n in nodes if n.density >= threshold and n.chars}
-
-
-def _blocks(root: Node, chosen: set[int]) -> list[str]:
+    whole = _whole_article(nodes, best, parent)
+    chosen = {id(top[id(n)]) for n in nodes if n.density >= threshold and n.chars}
+    links, kept = set(), set()
+    for node in nodes if whole.tag not in ("article", "main") else ():
+        if id(node) in chosen or node is not root and id(parent[id(node)]) in kept:
+            kept.add(id(node))
+        elif _is_links(node):
+            links.add(id(node))
+    return chosen | {id(whole)}, links
+
+
+def _blocks(root: Node, chosen: set[int], left_out: set[int]) -> list[str]:
     blocks, line = [], []
 
     def end() -> None:
@@ -186,7 +228,7 @@ def _blocks(root: Node, chosen: set[int]) -> list[str]:
             if block:
                 end()
                 todo.append((None, False))
-            todo += [(y, wanted or isinstance(y, Node) and id(y) in chosen) for y in reversed(x.items)]
+            todo += [(y, id(y) in chosen or wanted and id(y) not in left_out) for y in reversed(x.items)]
     end()
     return blocks
 
@@ -196,7 +238,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root = parse(page)
-    return "\n\n".join(_blocks(root, main_nodes(root)))
+    return "\n\n".join(_blocks(root, *main_nodes(root)))
 
 
 def extract_text(df: DataFrame, page: str = "html", text: str = "text") -> DataFrame:
