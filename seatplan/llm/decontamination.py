@@ -16,9 +16,10 @@ from seatplan.llm.rows import require
 from seatplan.llm.words import parts
 
 Q = 8
-# Items are sought in overlapping windows, so that a part of an item is found as well.
-WINDOW = 128
-STEP = 64
+# Items are sought in overlapping windows, so that a part of an item is found as well:
+# any verbatim passage of WINDOW + STEP - 1 characters holds a whole window.
+WINDOW = 64
+STEP = 16
 # Edits that a window may have, as a share of its characters.
 EDITS = 0.1
 # Characters of benchmark items that are sought in one pass over the documents.
@@ -171,8 +172,8 @@ def find_leaks(df: DataFrame, indexes: list[Index], keep: list[str], text: str =
     Returns the columns ``keep``, ``item_id``, the span (code points, end
     exclusive) from the first to the last window of the item in the text, the
     number of windows, and the edits of the closest one. Case and the kind of
-    white space don't count. A window of 128 characters (a shorter item: the whole) may
-    have one edit in ten. Clean, NULL and empty documents give no row; repeated
+    white space don't count. A window of 64 characters (a shorter item: the whole) may
+    have one edit in ten. Verbatim passages are found from 79 characters on, wherever they start. Clean, NULL and empty documents give no row; repeated
     rows give one each.
     """
     require(df, text, *keep)
