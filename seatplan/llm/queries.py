@@ -6,9 +6,13 @@ and returns one digest row for each document, page or finding.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatplan.llm.collocations import find_collocations
 from seatplan.llm.decontamination import find_leaks, index_blocks
 from seatplan.llm.html_text import extract_text
 from seatplan.llm.language_model import fit_language_model, score_texts
@@ -19,7 +23,9 @@ from seatplan.llm.personal_data import KINDS, find_personal_data, spans_as_text
 from seatplan.llm.quality import STATISTICS, judge_quality
 from seatplan.llm.rows import number_rows
 from seatplan.llm.sharding import shard_rows
+from seatplan.llm.token_files import read_token_files, write_token_files
 from seatplan.llm.toxicity import MAX_LABELLED, ToxicityModel, fit_toxicity, score_toxicity
+from seatplan.session import work_dir
 from seatplan.sources.tables import read_table
 
 SHARDS = 24
@@ -27,6 +33,8 @@ MIX_SHARE = 1.5
 MAX_EPOCHS = 2.0
 WEIGHTS = (5.0, 2.0, 1.0)
 TOXIC_FROM = 0.7
+TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 
 def fold(id: str, folds: int) -> Column:
@@ -128,3 +136,22 @@ def judge_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Text statistics of every document, and whether it passes the quality rules."""
     judged = judge_quality(read_table(spark, tables, "documents"), ["doc_id"])
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
+
+
+def find_document_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return find_collocations(read_table(spark, tables, "documents"))
+
+
+def write_document_tokens(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of every document to files, read them back, and return where each document lies and a checksum.
+
+    ``tokenizers`` is the folder of the tokenizer's file, by default the
+    environment variable ``TOKENIZER_DIR``. The files go to a new folder under
+    the work folder.
+    """
+    path = f"{work_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    write_token_files(read_table(spark, tables, "documents"), path, tokenizer, END_OF_DOCUMENT)
+    n_tokens = F.floor(F.octet_length("ids") / 4).cast("bigint")
+    return read_token_files(spark, path).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
