@@ -27,6 +27,8 @@ KNOWN_WORDS = 2_000_000
 # Punctuation and line breaks end a piece.
 BREAKS = r"[.,;:!?\n\x0B\f\r]+"
 UNDETERMINED = "und"
+# Bytes of text whose windows are counted at a time.
+PART_BYTES = 3_000_000
 
 
 class _Pieces(NamedTuple):
@@ -68,7 +70,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the words of each language in every part of a batch."""
     for batch in batches:
         start = 0
-        for texts in parts(batch["text"]):
+        for texts in parts(batch["text"], PART_BYTES):
             langs = batch["lang"].slice(start, len(texts)).dictionary_encode()
             start += len(texts)
             words = _split_pieces(texts)
@@ -80,33 +82,48 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "hash", "n"])
 
 
+def _distinct_rows(columns: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row of several columns of numbers below ``width`` first stands, and how often it does."""
+    key, size = columns[0], width
+    for column in columns[1:]:
+        if size * width >= 2**63:
+            kinds, key = np.unique(key, return_inverse=True)
+            size = len(kinds)
+        key, size = key * width + column, size * width
+    _, first, counts = np.unique(key, return_index=True, return_counts=True)
+    return first, counts
+
+
 def _windows(known: Broadcast, longest: int):
-    """Function for ``mapInArrow``: for each word, the window of ``longest`` words that it opens."""
+    """Function for ``mapInArrow``: how often each window of ``longest`` words occurs in a part of a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for texts in parts(batch["text"]):
-                langs = batch["lang"].slice(start, len(texts))
+            for texts in parts(batch["text"], PART_BYTES):
+                langs = batch["lang"].slice(start, len(texts)).dictionary_encode()
                 start += len(texts)
                 words = _split_pieces(texts)
-                numbers = known.value.encode(words.distinct)[words.codes]
-                window = [numbers]
+                # The padding is a word of its own, as are all rare words.
+                numbers = np.append(known.value.encode(words.distinct), 0)
+                padding = len(numbers) - 1
+                window = [np.where(numbers[words.codes] == 0, padding, words.codes)]
                 for ahead in range(1, longest):
-                    lead = np.zeros_like(numbers)
-                    if ahead < len(numbers):
-                        joined = (words.piece[ahead:] == words.piece[:-ahead]) & (window[-1][:-ahead] != 0)
-                        lead[:-ahead] = np.where(joined, numbers[ahead:], 0)
+                    lead = np.full(len(words.codes), padding)
+                    joined = (words.piece[ahead:] == words.piece[:-ahead]) & (window[-1][:-ahead] != padding)
+                    lead[:-ahead] = np.where(joined, window[0][ahead:], padding)
                     window.append(lead)
-                columns = [langs.take(pa.array(words.text)), *map(pa.array, window)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", *(f"w{i}" for i in range(longest))])
+                lang = langs.indices.to_numpy()[words.text].astype(np.int64)
+                first, counts = _distinct_rows([lang, *window], max(len(numbers), len(langs.dictionary)))
+                columns = [langs.dictionary.take(pa.array(lang[first])), *(pa.array(numbers[w[first]]) for w in window), pa.array(counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", *(f"w{i}" for i in range(longest)), "n"])
 
     return run
 
 
 def _know_words(texts: DataFrame, min_count: int, most: int) -> tuple[DataFrame, Broadcast]:
     """Words seen ``min_count`` times in a language, with their numbers, and the first ``most`` of them for tasks."""
-    counted = texts.mapInArrow(_count_words, "lang string, word string, hash long, n long")
+    counted = texts.mapInArrow(_count_words, "lang long, word string, hash long, n long")
     frequent = (
         counted.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
         .groupBy("word", "hash").agg(F.sum("n").alias("n"))
@@ -149,18 +166,20 @@ def find_collocations(
     """
     if longest < 2:
         raise ValueError("longest must be at least 2")
-    texts = docs.select(F.coalesce(docs[text], F.lit("")).alias("text"), F.coalesce(docs[lang], F.lit(UNDETERMINED)).alias("lang"))
+    name = F.coalesce(docs[lang].cast("string"), F.lit(UNDETERMINED))
+    texts = docs.select(F.coalesce(docs[text], F.lit("")).alias("text"), F.xxhash64(name).alias("lang"))
+    names = docs.select(F.xxhash64(name).alias("lang"), name.alias("name")).distinct()
     words, known = _know_words(texts, min_count, known_words)
     slots = [f"w{i}" for i in range(longest)]
-    windows = texts.mapInArrow(_windows(known, longest), "lang string, " + ", ".join(f"{w} long" for w in slots))
+    windows = texts.mapInArrow(_windows(known, longest), "lang long, " + ", ".join(f"{w} long" for w in [*slots, "n"]))
 
     # A subtotal has NULL for the words it sums over; a padded window is counted as the shorter phrase that it is.
-    sums = windows.rollup("lang", *slots).agg(F.count(F.lit(1)).alias("n"))
+    sums = windows.rollup("lang", *slots).agg(F.sum("n").alias("n"))
     filled = F.filter(F.array(*slots), lambda w: w.isNotNull())
     sums = sums.select("lang", filled.alias("phrase"), "n").where(F.col("lang").isNotNull() & ~F.array_contains("phrase", F.lit(0).cast("long")))
     counts = materialize(sums.where((F.size("phrase") == 0) | (F.col("n") >= min_count)))
 
-    totals = counts.where(F.size("phrase") == 0).select("lang", F.col("n").alias("total"))
+    totals = counts.where(F.size("phrase") == 0).select("lang", F.col("n").alias("total")).join(names, "lang")
     phrases = counts.where(F.size("phrase") > 0)
     part = lambda side: phrases.select("lang", F.col("phrase").alias(side), F.col("n").alias(f"n_{side}"))
     length = F.size("phrase")
@@ -190,5 +209,5 @@ def find_collocations(
     )
     ranked = spelled.withColumn("rank", F.row_number().over(best.orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("long"))
     return ranked.where(F.col("rank") <= top).join(lookup(totals), "lang").select(
-        "lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score"
+        F.col("name").alias("lang"), "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score"
     )
