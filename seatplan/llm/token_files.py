@@ -18,7 +18,9 @@ Layout, all numbers little-endian and of 64 bits unless said otherwise::
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ HEADER = 6
 # A file is closed once it has this many tokens: about 10 MB. A document is never cut.
 FILE_TOKENS = 1 << 22
 BLOCK = 512
+# A worker remembers the ids of up to twice as many words.
+RECENT_WORDS = 300_000
 
 
 def _words_of(bits: np.ndarray) -> np.ndarray:
@@ -120,16 +124,48 @@ class TokenFile:
         return self.range(int(self.ends[number - 1]) if number else 0, int(self.ends[number]))
 
 
-def _tokenize(texts: pa.Array, tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+class _WordEncoder:
+    """Ids of words. The words of late are remembered, as most come again and again."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as unsigned numbers of 32 bits."""
+        if len(self._recent) > RECENT_WORDS:
+            self._recent, self._older = {}, self._recent
+        recent, older, new = self._recent, self._older, []
+        for word in words:
+            if word not in recent:
+                if word in older:
+                    recent[word] = older[word]
+                else:
+                    new.append(word)
+        for word, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            recent[word] = array("I", encoded.ids).tobytes()
+        return [recent[word] for word in words]
+
+
+@lru_cache(maxsize=1)
+def _word_encoder(tokenizer_json: str) -> _WordEncoder:
+    """Kept by the worker process from task to task."""
+    return _WordEncoder(tokenizer_json)
+
+
+def _tokenize(texts: pa.Array, encoder: _WordEncoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each closed by ``end_id``, and where each text ends.
 
     The tokenizer drops white space and no token spans it, so every distinct
     word is encoded once.
     """
     words = split_words(texts)
-    encoded = [e.ids for e in tokenizer.encode_batch_fast(words.distinct.to_pylist(), add_special_tokens=False)] + [[end_id]]
-    flat = np.fromiter((i for ids in encoded for i in ids), np.uint32)
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    encoded = [*encoder.encode(words.distinct.to_pylist()), array("I", [end_id]).tobytes()]
+    flat = np.frombuffer(b"".join(encoded), np.uint32)
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
     codes = np.insert(words.codes.astype(np.int64), words.starts[1:], len(encoded) - 1)
     ends = np.cumsum(sizes[codes])
     first = np.cumsum(sizes) - sizes
@@ -142,9 +178,7 @@ def _encode(tokenizer_json: str, end_id: int, file_tokens: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        encoder = _word_encoder(tokenizer_json)
         part, piece = TaskContext.get().partitionId(), 0
         keys, ends, ids, tokens, without = [], [], [], 0, 0
 
@@ -157,7 +191,7 @@ def _encode(tokenizer_json: str, end_id: int, file_tokens: int):
             for texts in parts(batch["text"]):
                 of_part = batch["key"].slice(start, len(texts))
                 start += len(texts)
-                found, stops = _tokenize(texts, tokenizer, end_id)
+                found, stops = _tokenize(texts, encoder, end_id)
                 keys.append(of_part.fill_null(0).to_numpy())
                 without += of_part.null_count
                 ends.append(stops + tokens)
