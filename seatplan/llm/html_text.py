@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from seatplan.llm.rows import require
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>|<[!?][^>]*+>""", re.S)
+TAG = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*+))")
+QUOTE_OR_END = re.compile(r"""["'>]""")
 # Elements without content; whose content isn't page text; that end a line of text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style noscript template textarea title iframe svg math object".split())
@@ -25,6 +27,8 @@ BOILERPLATE_NAME = re.compile(
     r"(?<![a-z])(?:nav|navbar|navigation|menu|header|masthead|footer|sidebar|aside|ads?|adverts?|advertisements?|banner|promo|sponsor(?:ed)?|cookies?|"
     r"consent|notices?|popup|modal|comments?|respond|disqus|share|social|related|breadcrumbs?|newsletter|subscribe|pagination|widget|toolbar)(?![a-z])"
 )
+# Names that speak of such a part but belong to what is around it, and those of an article's own heading.
+CONTENT_NAME = re.compile(r"^(?:has|with|without|no|is)-|-(?:open|closed|enabled|disabled)$|^(?:entry|post|article|story|content)-header$")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 # Characters of plain text from which a block counts as a paragraph of prose.
 PROSE = 80
@@ -34,81 +38,156 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*["']?true|d
 class Node:
     """An element: its texts and children in page order, and the counts of its subtree."""
 
-    __slots__ = ("tag", "items", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "items", "unwanted", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str):
-        self.tag, self.items = tag, []
+    def __init__(self, tag: str, unwanted: bool = False):
+        self.tag, self.items, self.unwanted = tag, [], unwanted
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _unwanted(tag: str, attributes: str, inside: set[str]) -> bool:
-    if tag in BOILERPLATE or tag == "header" and not inside & {"article", "main"}:
+def _unwanted(tag: str, attributes: str, in_article: bool) -> bool:
+    if tag in BOILERPLATE or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    return bool(HIDDEN.search(attributes)) or any(
-        BOILERPLATE_NAME.search(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()) for value in NAMED.findall(attributes)
-    )
+    if HIDDEN.search(attributes):
+        return True
+    names = (re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower() for value in NAMED.findall(attributes) for name in value.strip("\"'").split())
+    return any(BOILERPLATE_NAME.search(name) and not CONTENT_NAME.search(name.replace("_", "-")) for name in names)
+
+
+class _Tags:
+    """The tags of a page, one after the other, in time that grows with its length."""
+
+    def __init__(self, page: str) -> None:
+        self._page, self._last, self._quotes = page, page.rfind(">"), True
+
+    def _end(self, at: int) -> int:
+        """Where the tag ends whose name ends at ``at``. A ``>`` in quotes doesn't end it, unless a quote stays open."""
+        place = at
+        while self._quotes:
+            found = QUOTE_OR_END.search(self._page, place)
+            if found and found[0] == ">":
+                return found.start()
+            place = self._page.find(found[0], found.end()) + 1 if found else 0
+            # From here on quotes can't be relied on.
+            self._quotes = place > 0
+        return self._page.find(">", at)
+
+    def next(self, at: int) -> tuple[int, int, str, bool, str] | None:
+        """Start and end of the next tag from ``at``, its name (empty for comments), whether it is an end tag, and its attributes."""
+        found = TAG.search(self._page, at)
+        if not found:
+            return None
+        if found[0] == "<!--":
+            end = self._page.find("-->", found.end())
+            return found.start(), end + 3 if end >= 0 else len(self._page), "", False, ""
+        if found.end() > self._last:
+            return None
+        end = self._end(found.end()) if found[2] else self._page.find(">", found.end())
+        return found.start(), end + 1, (found[2] or "").lower(), bool(found[1]), self._page[found.end() : end]
 
 
 def parse(page: str) -> Node:
-    """The page's elements without boilerplate, scripts, styles and comments; forgives missing and stray end tags."""
+    """The page's elements without scripts, styles and comments; forgives missing and stray end tags.
+
+    Elements that don't look like a part of the article are marked as unwanted.
+    """
     root = Node("body")
-    stack, skipped, at = [root], 0, 0
-    open_tags = ["body"]  # with skipped elements, which have no node
+    stack, tags, at = [root], _Tags(page), 0
+    open_tags = Counter(["body"])
 
     def close(tag: str, within: set[str]) -> None:
-        nonlocal skipped
-        for i in range(len(open_tags) - 1, 0, -1):
-            if open_tags[i] == tag:
-                for _ in range(len(open_tags) - i):
-                    open_tags.pop()
-                    if skipped:
-                        skipped -= 1
-                    else:
-                        stack.pop()
+        if not open_tags[tag]:
+            return
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].tag == tag:
+                open_tags.subtract(node.tag for node in stack[i:])
+                del stack[i:]
                 return
-            if open_tags[i] in within:
+            if stack[i].tag in within:
                 return
 
     while at < len(page):
-        found = TAG.search(page, at)
-        text = page[at : found.start() if found else None]
-        if text and not skipped:
+        found = tags.next(at)
+        if text := page[at : found[0] if found else None]:
             stack[-1].items.append(html.unescape(text))
         if not found:
             break
-        at = found.end()
-        tag = (found[2] or found[5] or "").lower()
+        _, at, tag, ends, attributes = found
         if not tag or tag in ("html", "body"):
             continue
-        if found[1] or found[4]:
-            close(tag, set() if tag in ("article", "main") else {"article", "main"} if tag in INLINE or tag == "p" else set())
+        if ends:
+            close(tag, {"article", "main"} - {tag} if tag in INLINE or tag == "p" else set())
             continue
         if tag in RAW:
-            end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            end = re.compile(f"</{re.escape(tag)}(?![^\\s/>])", re.I).search(page, at)
+            at = page.find(">", end.end()) + 1 if end else 0
+            if not at:
+                break
             continue
         if tag in VOID:
-            if not skipped:
-                stack[-1].items.append("\n" if tag != "hr" else Node("hr"))
+            stack[-1].items.append("\n" if tag != "hr" else Node("hr"))
             continue
         if tag not in INLINE:
             close("p", {"td", "th", "table", "button", "object", "article", "main"})
         if tag in SELF_ENDING:
             close(tag, SELF_ENDING[tag])
-        open_tags.append(tag)
-        attributes = found[3] or found[6] or ""
-        if skipped or _unwanted(tag, attributes, set(open_tags[:-1])):
-            skipped += 1
-        else:
-            node = Node(tag)
-            stack[-1].items.append(node)
-            stack.append(node)
+        node = Node(tag, _unwanted(tag, attributes, open_tags["article"] + open_tags["main"] > 0))
+        stack[-1].items.append(node)
+        stack.append(node)
+        open_tags[tag] += 1
     return root
 
 
+def _own_text(node: Node) -> int:
+    """Characters in the element itself and in its inline elements other than links."""
+    count, todo = 0, [node]
+    while todo:
+        for x in todo.pop().items:
+            if isinstance(x, str):
+                count += len(" ".join(x.split()))
+            elif x.tag in INLINE and x.tag != "a":
+                todo.append(x)
+    return count
+
+
+def drop_unwanted(root: Node) -> None:
+    """Take unwanted elements out of the tree.
+
+    Some pages have all their content in one, such as a form. If nothing else
+    has a heading or a paragraph of prose, the unwanted element with most prose
+    is therefore wanted after all, and so on with those in it.
+    """
+
+    nodes = _in_order(root)
+    if not any(x.unwanted for x in nodes):
+        return
+    prose = {}  # characters of prose and top headings in each subtree
+    for node in reversed(nodes):
+        own = _own_text(node) if node.tag not in INLINE else 0
+        inside = sum(prose[id(x)] for x in node.items if isinstance(x, Node))
+        prose[id(node)] = inside + (own if own >= PROSE or node.tag == "h1" else 0)
+
+    part = root
+    while True:
+        unwanted, todo = [], [part]
+        while todo:
+            for x in todo.pop().items:
+                if isinstance(x, Node):
+                    (unwanted if x.unwanted else todo).append(x)
+        best = max(unwanted, key=lambda x: prose[id(x)], default=root)
+        if not prose[id(best)] or prose[id(part)] > sum(prose[id(x)] for x in unwanted):
+            break
+        part, best.unwanted = best, False
+    todo = [root]
+    while todo:
+        node = todo.pop()
+        node.items = [x for x in node.items if isinstance(x, str) or not x.unwanted]
+        todo += [x for x in node.items if isinstance(x, Node)]
+
+
 def _in_order(root: Node) -> list[Node]:
     """All elements, each before its children."""
     out, todo = [], [root]
@@ -238,6 +317,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root = parse(page)
+    drop_unwanted(root)
     return "\n\n".join(_blocks(root, *main_nodes(root)))
 
 
