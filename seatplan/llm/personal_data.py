@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from seatplan.llm.rows import materialize, require
 
-KINDS = ["email", "ip", "card", "phone"]
+KINDS = ["email", "ip", "card", "phone", "secret"]
+# Matches that are gathered at a time.
+BLOCK = 256
 # Marks around matches, and what stands for them if a text holds them itself.
 OPEN, CLOSE, OTHER = "\x01", "\x02", "\x03"
 # Each repetition is possessive, so that long runs need neither retries nor a
@@ -27,20 +29,26 @@ LOOSE = {
     "ip": r"(?i)(?<![0-9a-f:.])(?:[0-9a-f]{1,4}+:){7}[0-9a-f]{1,4}+(?![0-9a-f:])",
     "card": r"(?<![0-9.-])[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9.-])",
     "phone": r"(?<![\w+(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![\w-])",
+    # Keys and tokens: long runs with letters and digits.
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{20,}+",
 }
 NEEDS = {"email": "@", "phone": "+"}
-# Lists: ends of domains, first digits of card issuers, first digits of area codes.
+# What stands right before a secret that is given a name. No pattern for secrets is strict by itself.
+ASSIGNED = r"""(?i)(?:token|secret|passw(?:or)?d|key|credentials?|bearer|authorization)["']?\s*(?:[:=]|=>|\s)\s*["']?$"""
+# Lists: ends of domains, first digits of card issuers, first digits of area codes, beginnings and forms of keys.
 KNOWN = {
     "email": r"(?i)(?:\.|dot\)|dot\]) ?(?:com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu|us|ca|ch|at|it|nl)$",
     "ip": r"(?i)^(?:(?!0|127\.|255\.)[0-9]+\.|[23][0-9a-f]{3}:)",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
     "phone": r"^(?:\+|\(?[2-9])",
+    "secret": r"^(?:AKIA|ASIA|AIza|gh[a-z]_|github_pat_|glpat-|sk[-_]|[rp]k_|xox[a-z]-|eyJ)|^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$",
 }
 CONTEXT = {
     "email": r"(?i)mail|contact|write|reach|kontakt|correo|courriel",
     "ip": r"(?i)\bip\b|address|server|host|login|adresse",
     "card": r"(?i)card|visa|master|amex|credit|karte|carte|tarjeta",
     "phone": r"(?i)phone|call|\btel|mobile|fax|cell|telefon|t[ée]l[ée]fono",
+    "secret": r"(?i)token|secret|passw|\bpwd|key|bearer|auth|credential|login",
 }
 VOTES = ["strict", "known", "context"]
 # A span that no strict pattern found needs this probability.
@@ -48,9 +56,12 @@ THRESHOLD = 0.9
 
 
 def find_all(text: Column, pattern: str) -> Column:
-    """All matches of a Java pattern, left to right: start, end (code points, end exclusive), match, and 30 characters before."""
+    """All matches of a Java pattern, left to right: start, end (code points, end exclusive), match, and 30 characters before.
+
+    A growing array is copied with every match, so matches are gathered in
+    blocks of ``BLOCK``, which are then moved to their places.
+    """
     pieces = F.split(F.regexp_replace(text, F.lit(pattern), F.lit(f"{OPEN}$0{CLOSE}")), OPEN)
-    first = F.element_at(pieces, 1)
     none = F.array().cast("array<struct<start: int, end: int, match: string, before: string>>")
 
     def add(state: Column, piece: Column) -> Column:
@@ -63,8 +74,26 @@ def find_all(text: Column, pattern: str) -> Column:
             F.concat(state["found"], F.array(found)).alias("found"),
         )
 
-    start = F.struct(F.length(first).alias("at"), F.right(first, F.lit(30)).alias("before"), none.alias("found"))
-    return F.aggregate(F.slice(pieces, 2, F.greatest(F.size(pieces), F.lit(1))), start, add, lambda state: state["found"])
+    def gather(all_pieces: Column) -> Column:
+        def of_block(number: Column) -> Column:
+            before = F.right(F.element_at(all_pieces, (number * BLOCK + 1).cast("int")), F.lit(30))
+            start = F.struct(F.lit(0).alias("at"), before.alias("before"), none.alias("found"))
+            return F.aggregate(F.slice(all_pieces, number * BLOCK + 2, F.lit(BLOCK)), start, add)
+
+        last = F.floor((F.size(all_pieces) - 2) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), of_block)
+
+    def place(all_blocks: Column, first: Column) -> Column:
+        ends = F.aggregate(all_blocks, F.array(first), lambda sums, b: F.concat(sums, F.array(F.element_at(sums, -1) + b["at"])))
+        move = lambda b, by: F.transform(
+            b["found"], lambda x: F.struct((x["start"] + by).alias("start"), (x["end"] + by).alias("end"), x["match"].alias("match"), x["before"].alias("before"))
+        )
+        return F.flatten(F.zip_with(all_blocks, F.slice(ends, 1, F.size(all_blocks)), move))
+
+    # Each step is named by a lambda over an array of one, so that it is worked out once.
+    once = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)
+    found = once(pieces, lambda p: F.when(F.size(p) > 1, once(gather(p), lambda b: place(b, F.length(F.element_at(p, 1))))))
+    return F.coalesce(found, none)
 
 
 def _luhn(digits: Column) -> Column:
@@ -107,7 +136,7 @@ def _spans(text: Column, kind: str, strict: bool) -> Column:
             x["start"].alias("start"),
             F.lit(KINDS.index(kind)).alias("kind"),
             x["end"].alias("end"),
-            F.lit(int(strict)).alias("strict"),
+            (vote(x["before"].rlike(ASSIGNED)) if kind == "secret" else F.lit(int(strict))).alias("strict"),
             vote(x["match"].rlike(KNOWN[kind])).alias("known"),
             vote(x["before"].rlike(CONTEXT[kind])).alias("context"),
             F.least(F.floor((x["end"] - x["start"]) / 8), F.lit(5)).cast("int").alias("length"),
@@ -170,7 +199,7 @@ def find_personal_data(df: DataFrame, keep: list[str], text: str = "text") -> Da
 
     ``base``: e-mail addresses, IPv4 addresses, card numbers with a right check
     digit and international phone numbers. ``spans``: these and what the
-    classifier adds; none of them overlaps a base span. Both are arrays of (start, kind, end)
+    classifier adds, keys and tokens among them; none of them overlaps a base span. Both are arrays of (start, kind, end)
     in order; ``kind`` is a place in ``KINDS``. NULL is an empty text; texts
     without spans have empty arrays; repeated rows are read each for itself.
 
@@ -181,7 +210,8 @@ def find_personal_data(df: DataFrame, keep: list[str], text: str = "text") -> Da
     clean = F.translate(F.coalesce(F.col(text), F.lit("")), OPEN + CLOSE, OTHER + OTHER)
     rows = df.select(*[F.col(c).alias(n) for c, n in zip(keep, names)], clean.alias("text"))
     both = {
-        name: F.array_sort(F.concat(*[_spans(F.col("text"), k, strict) for k in KINDS])) for name, strict in (("base", True), ("more", False))
+        name: F.array_sort(F.concat(*[_spans(F.col("text"), k, strict) for k in (STRICT if strict else LOOSE)]))
+        for name, strict in (("base", True), ("more", False))
     }
     found = materialize(rows.select(*names, *[c.alias(n) for n, c in both.items()]))
     apart = F.filter("more", lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))

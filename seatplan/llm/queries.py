@@ -19,7 +19,7 @@ from seatplan.llm.language_model import fit_language_model, score_texts
 from seatplan.llm.licenses import scan_licenses
 from seatplan.llm.mixing import mix_sources, word_count
 from seatplan.llm.near_duplicates import label_duplicates
-from seatplan.llm.personal_data import KINDS, find_personal_data, spans_as_text
+from seatplan.llm.personal_data import STRICT, find_personal_data, spans_as_text
 from seatplan.llm.quality import STATISTICS, judge_quality
 from seatplan.llm.rows import number_rows
 from seatplan.llm.sharding import shard_rows
@@ -126,7 +126,7 @@ def find_documents_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     of_kind = lambda i: F.size(F.filter("base", lambda x: x["kind"] == i)).cast("bigint")
     return found.select(
         "doc_id",
-        *[of_kind(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)],
+        *[of_kind(i).alias(f"n_{kind}") for i, kind in enumerate(STRICT)],
         F.sha2(spans_as_text(F.col("base")), 256).alias("base_sha256"),
         spans_as_text(F.col("spans")).alias("spans"),
     )
