@@ -150,3 +150,10 @@ def repeat_taken(mixed: DataFrame) -> DataFrame:
     copy = free_name(mixed, "_copy")
     taken = mixed.where(F.col("repeats") > 0).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("repeats"))))
     return taken.drop(copy, "repeats", "source_size", "target")
+
+
+def mix_rows(df: DataFrame, weights: DataFrame, size: str, **options) -> DataFrame:
+    """The rows of the mix with all the columns that ``df`` has, whatever their names; ``options`` as in ``mix_sources``."""
+    hidden = {c: free_name(df, f"_own_{c}") for c in df.columns if c.lower() in ("source_size", "target", "repeats")}
+    mixed = repeat_taken(mix_sources(df.withColumnsRenamed(hidden), weights, size, **options))
+    return mixed.withColumnsRenamed({new: old for old, new in hidden.items()}).select(*[F.col(f"`{c}`") for c in df.columns])

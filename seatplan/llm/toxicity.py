@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,9 @@ BEFORE, AFTER = "\x02", "\x03"
 DISCOUNT = 0.75
 # A word whose log-likelihood ratio exceeds this speaks for toxic text by itself.
 STRONG = 2.5
-FEATURES = 3
+FEATURES = 4
+# Every text counts as this many words longer, so that a few words don't pass for a whole text.
+PRIOR_WORDS = 20
 # Most labelled documents that the model is fitted to, about; a seeded sample beyond.
 MAX_LABELLED = 60_000
 # Grams seen less often say nothing of their own; they take the shared counts.
@@ -76,14 +79,16 @@ def word_ratios(model: ToxicityModel, words: list[str]) -> np.ndarray:
 
 
 def text_features(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
-    """What each text's words say: the strongest one, the strong ones by the root of the length, and the length.
+    """How much likelier toxic text is to have each text's words than ordinary text: log-likelihoods compared.
 
-    The means of thousands of plain words would hide a single insult, so words
-    under ``STRONG`` only count by their number. Without words all are 0.
+    The first feature compares the whole text, normalised by its length in
+    words. In a long text plain words would hide a single insult, so there are
+    also the same comparison for the strongest word alone, that of the words over
+    ``STRONG`` by the root of the length, and the length. Without words all are 0.
     """
     out = []
     for part in parts(texts):
-        words = split_words(part, lower=True)
+        words = split_words(pc.utf8_lower(part))
         ratios = word_ratios(model, words.distinct.to_pylist())
         # Each word of a text counts once, as in the models.
         pairs = pd.unique(words.texts() * max(1, len(ratios)) + words.codes)
@@ -91,8 +96,9 @@ def text_features(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
         ratios = ratios[pairs % max(1, len(ratios))]
         most = np.zeros(len(count))
         np.maximum.at(most, text, ratios)
-        strong = np.bincount(text, np.maximum(ratios - STRONG, 0), len(count)) / np.sqrt(count + 20)
-        out.append(np.column_stack([most, strong, np.log1p(count)]))
+        strong = np.bincount(text, np.maximum(ratios - STRONG, 0), len(count)) / np.sqrt(count + PRIOR_WORDS)
+        whole = np.bincount(text, ratios, len(count)) / (count + PRIOR_WORDS)
+        out.append(np.column_stack([whole, most, strong, np.log1p(count)]))
     return np.concatenate(out) if out else np.zeros((0, FEATURES))
 
 
