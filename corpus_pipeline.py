@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from seatplan.llm.decontamination import drop_leaks, index_blocks
-from seatplan.llm.mixing import mix_sources, repeat_taken, word_count
+from seatplan.llm.mixing import mix_rows, word_count
 from seatplan.llm.near_duplicates import drop_duplicates
 from seatplan.llm.queries import MAX_EPOCHS, MIX_SHARE, SHARDS, TOXIC_FROM, source_weights, toxicity_model
 from seatplan.llm.rows import free_name
@@ -42,7 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their weights."""
     size = free_name(docs, "_words")
     sized = docs.withColumn(size, word_count("text"))
-    return repeat_taken(mix_sources(sized, source_weights(docs), size, share=MIX_SHARE, max_epochs=MAX_EPOCHS)).drop(size)
+    return mix_rows(sized, source_weights(docs), size, share=MIX_SHARE, max_epochs=MAX_EPOCHS).drop(size)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
