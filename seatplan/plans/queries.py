@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatplan.operators import admissions, audits, budget, capacity, cohorts, forecast, reshape
+from seatplan.operators import admissions, audits, budget, capacity, cohorts, forecast, history, matching, resampling, reshape
 from seatplan.plans import jobs
 from seatplan.schemas import CAPACITY_SCHEMA, NEW_STUDENTS_SCHEMA
 from seatplan.session import scoped_path
@@ -27,6 +27,8 @@ from seatplan.streaming import (
     INTENT_COUNTS_SCHEMA,
     file_stream,
     read_latest,
+    read_pairs,
+    start_application_registrations_stream,
     start_capacity_stream,
     start_intent_counts_stream,
     start_new_students_stream,
@@ -432,3 +434,38 @@ def repeat_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_intent_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each student's most recent survey answer."""
     return audits.latest_intent_responses(_t(spark, tables_dir, "intent_responses"))
+
+
+# --- students, schools and names over time ------------------------------------------------
+
+
+def survey_school_on_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The school each student attended when they answered the survey, beside the school the answer names."""
+    return history.survey_school_on_day(_t(spark, tables_dir, "intent_responses"), _t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "school_programs"))
+
+
+def admission_lottery(spark: SparkSession, tables_dir: str, *, year: str = CURRENT_YEAR) -> DataFrame:
+    """All applications of ``year`` in line for their seats, and the seat that each student gets."""
+    names = ("application_records", "school_programs", "budget_rows", "roster_rows")
+    return admissions.admission_lottery(*(_t(spark, tables_dir, n) for n in names), year)
+
+
+def registration_school_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations with an unknown school name, placed at the most similarly named program."""
+    return matching.registration_school_repair(_t(spark, tables_dir, "registration_records"), _t(spark, tables_dir, "school_programs"))
+
+
+def cohort_forecast_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next year's students per school and grade, with how far chance in who enrolls can move them."""
+    return resampling.cohort_forecast_ranges(_t(spark, tables_dir, "roster_rows"), _t(spark, tables_dir, "school_programs"))
+
+
+def application_registrations_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each application with the student's registration within 60 days, from both tables read as streams."""
+    names = ("application_records", "registration_records")
+    stamps = [stamp for name in names for stamp in _stamps(spark, tables_dir, name)]
+    out = scoped_path(spark, "application_registrations_stream", tables_dir, *stamps)
+    streams = [_table_stream(spark, tables_dir, name, _t(spark, tables_dir, name).schema) for name in names]
+    query = start_application_registrations_stream(*streams, os.path.join(out, "pairs"), os.path.join(out, "checkpoint"))
+    query.awaitTermination()
+    return read_pairs(spark, os.path.join(out, "pairs"))

@@ -9,6 +9,8 @@ from seatplan.streaming.jobs import (
     INTENT_COUNTS_SCHEMA,
     file_stream,
     read_latest,
+    read_pairs,
+    start_application_registrations_stream,
     start_capacity_stream,
     start_intent_counts_stream,
     start_new_students_stream,
@@ -18,6 +20,8 @@ __all__ = [
     "INTENT_COUNTS_SCHEMA",
     "file_stream",
     "read_latest",
+    "read_pairs",
+    "start_application_registrations_stream",
     "start_capacity_stream",
     "start_intent_counts_stream",
     "start_new_students_stream",

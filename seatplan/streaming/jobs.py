@@ -15,6 +15,7 @@ from seatplan.schemas import CAPACITY_SCHEMA
 
 # Results that a republishing stream keeps.
 KEPT_RESULTS = 4
+PAIRS_SCHEMA = "application_id bigint, student_id bigint, submitted_at timestamp, registration_id bigint, registered_at timestamp"
 INTENT_COUNTS_SCHEMA = T.StructType([T.StructField("student_returning", T.StringType()), T.StructField("count", T.LongType())])
 
 
@@ -157,3 +158,56 @@ def start_new_students_stream(
         .option("checkpointLocation", checkpoint_path)
     )
     return _trigger(writer, available_now, interval).start()
+
+
+# Days after an application in which a registration counts as its outcome.
+REGISTRATION_DAYS = 60
+
+
+def start_application_registrations_stream(
+    application_stream: DataFrame,
+    registration_stream: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+    days: int = REGISTRATION_DAYS,
+) -> StreamingQuery:
+    """Keep each application paired with the student's first registration within ``days``, whichever arrives first.
+
+    The state holds the ids and times of each student's applications and
+    registrations, so nothing is too late to be paired. Each batch writes the
+    applications of the students it brought news of, as a folder of its own
+    (read the current ones with :func:`read_pairs`); a replayed batch replaces
+    its own folder.
+    """
+    application = F.struct("application_id", "submitted_at").alias("application")
+    registration = F.struct("registered_at", "registration_id").alias("registration")
+    arrived = application_stream.select("student_id", application).unionByName(
+        registration_stream.where("student_id IS NOT NULL AND registration_id IS NOT NULL").select("student_id", registration), allowMissingColumns=True
+    )
+    known = arrived.groupBy("student_id").agg(F.collect_set("application").alias("applications"), F.collect_set("registration").alias("registrations"))
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        after = F.col("application.submitted_at")
+        in_time = lambda r: r["registered_at"].between(after, after + F.expr(f"INTERVAL '{24 * days}' HOUR"))
+        paired = batch.select("student_id", F.explode("applications").alias("application"), "registrations")
+        paired = paired.withColumn("_first", F.array_min(F.filter("registrations", in_time)))
+        pairs = paired.select("application.application_id", "student_id", "application.submitted_at", "_first.registration_id", "_first.registered_at")
+        (
+            pairs.withColumn("batch_id", F.lit(epoch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(output_path)
+        )
+
+    writer = known.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_pairs(spark: SparkSession, output_path: str) -> DataFrame:
+    """Each application as the latest batch that wrote it has it."""
+    written = spark.read.schema(PAIRS_SCHEMA + ", batch_id bigint").parquet(output_path)
+    latest = written.groupBy("application_id").agg(F.max_by(F.struct(*[c for c in written.columns if c not in ("application_id", "batch_id")]), "batch_id").alias("_latest"))
+    return latest.select("application_id", "_latest.*")
