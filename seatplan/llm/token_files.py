@@ -38,7 +38,9 @@ HEADER = 6
 FILE_TOKENS = 1 << 22
 BLOCK = 512
 # A worker remembers the ids of up to twice as many words.
-RECENT_WORDS = 300_000
+RECENT_WORDS = 400_000
+# Bytes of text that are encoded at a time.
+PART_BYTES = 12_000_000
 
 
 def _words_of(bits: np.ndarray) -> np.ndarray:
@@ -188,7 +190,7 @@ def _encode(tokenizer_json: str, end_id: int, file_tokens: int):
 
         for batch in batches:
             start = 0
-            for texts in parts(batch["text"]):
+            for texts in parts(batch["text"], PART_BYTES):
                 of_part = batch["key"].slice(start, len(texts))
                 start += len(texts)
                 found, stops = _tokenize(texts, encoder, end_id)
