@@ -39,6 +39,7 @@ FILE_TOKENS = 1 << 22
 BLOCK = 512
 # A worker remembers the ids of up to twice as many words.
 RECENT_WORDS = 400_000
+WORDS_AT_ONCE = 10_000
 # Bytes of text that are encoded at a time.
 PART_BYTES = 12_000_000
 
@@ -147,8 +148,11 @@ class _WordEncoder:
                     recent[word] = older[word]
                 else:
                     new.append(word)
-        for word, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            recent[word] = array("I", encoded.ids).tobytes()
+        # The tokenizer's results take much room, so only some words are encoded at once.
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            some = new[start : start + WORDS_AT_ONCE]
+            for word, encoded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                recent[word] = array("I", encoded.ids).tobytes()
         return [recent[word] for word in words]
 
 
@@ -168,10 +172,15 @@ def _tokenize(texts: pa.Array, encoder: _WordEncoder, end_id: int) -> tuple[np.n
     encoded = [*encoder.encode(words.distinct.to_pylist()), array("I", [end_id]).tobytes()]
     flat = np.frombuffer(b"".join(encoded), np.uint32)
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    codes = np.insert(words.codes.astype(np.int64), words.starts[1:], len(encoded) - 1)
-    ends = np.cumsum(sizes[codes])
     first = np.cumsum(sizes) - sizes
-    ids = flat[np.repeat(first[codes] - (ends - sizes[codes]), sizes[codes]) + np.arange(ends[-1] if len(ends) else 0)]
+    codes = np.insert(words.codes, words.starts[1:], len(encoded) - 1)
+    ends = np.cumsum(sizes[codes])
+    ids = np.empty(ends[-1] if len(ends) else 0, np.uint32)
+    for start in range(0, len(codes), 20 * WORDS_AT_ONCE):
+        some = codes[start : start + 20 * WORDS_AT_ONCE]
+        size, before = sizes[some], ends[start] - sizes[codes[start]]
+        place = np.arange(size.sum())
+        ids[before : before + len(place)] = flat[np.repeat(first[some] - (np.cumsum(size) - size), size) + place]
     return ids, ends[words.starts[1:] + np.arange(len(texts))]
 
 
