@@ -19,6 +19,10 @@ from seatplan.llm.words import parts
 GRAM = 12
 WINDOW = 8
 BAND = 24
+# Candidates that are aligned at once.
+ALIGNED = 4096
+# Characters that comments put before the lines of a notice.
+COMMENT_MARKS = "*#/;%!|<>-"
 # Notices as their licenses word them.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -96,10 +100,22 @@ class Templates(NamedTuple):
 def _characters(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
     codes[(codes >= 65) & (codes <= 90)] += 32
-    codes[(codes >= 9) & (codes <= 13)] = 32
     return codes
 
 
+def squeeze(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of white space as one space, with the comment marks that begin a line; returns letters and their places."""
+    blank = ((codes >= 9) & (codes <= 13)) | (codes == 32)
+    filler = blank | np.isin(codes, [ord(c) for c in COMMENT_MARKS])
+    breaks = (codes == 10) | (codes == 13)
+    lines = np.cumsum(breaks)
+    # Lines that had ended where the present run of blanks and marks began.
+    before = np.maximum.accumulate(np.where(np.diff(filler, prepend=False), lines - breaks, 0))
+    space = blank | (filler & (lines > before))
+    kept = np.flatnonzero(~space | ~np.concatenate([[False], space[:-1]]))
+    return np.where(space, np.uint32(32), codes)[kept], kept
+
+
 def fingerprints(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Winnowing: of every WINDOW runs in a row, the one with the smallest hash; returns hashes and places."""
     n = len(codes) - GRAM + 1
@@ -121,7 +137,7 @@ def fingerprints(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def index_templates(templates: dict[str, str]) -> Templates:
-    codes = [_characters(t) for t in templates.values()]
+    codes = [squeeze(_characters(t))[0] for t in templates.values()]
     found = [fingerprints(c) for c in codes]
     prints = np.concatenate([p for p, _ in found] or [np.empty(0, np.uint64)])
     order = np.argsort(prints, kind="stable")
@@ -129,30 +145,32 @@ def index_templates(templates: dict[str, str]) -> Templates:
     return Templates(list(templates), codes, prints[order], template, np.concatenate([a for _, a in found] or [np.empty(0, np.int64)])[order])
 
 
-def align(template: np.ndarray, text: np.ndarray, diagonal: int) -> tuple[int, int, int, int, int]:
-    """Best local alignment within BAND of a diagonal (place in text less place in template).
+def align(template: np.ndarray, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+    """Best local alignment of a template with each of several texts, within BAND of a diagonal (place in text less place in template).
 
-    An equal character scores 1, any edit -1. Returns the score and both spans:
-    template start and end, text start and end. Each cell carries its start in
-    its low bits, so no path is stored.
+    The texts lie in ``codes``, from ``starts`` on. An equal character scores 1,
+    any edit -1. Returns a row for each text: score, template start and end, text
+    start and end. Each cell carries its start in its low bits, so no path is stored.
     """
-    one, width = 1 << 44, 2 * BAND + 1
+    one, width, low = 1 << 44, 2 * BAND + 1, (1 << 22) - 1
     band = np.arange(width)
-    cells, best = np.zeros(width, np.int64), (0, 0, 0)
+    cells = np.zeros((len(starts), width), np.int64)
+    best, until, end = (np.zeros(len(starts), np.int64) for _ in range(3))
     for i, letter in enumerate(template):
-        at = diagonal - BAND + band + i
-        inside = (at >= 0) & (at < len(text))
-        same = inside & (text[np.clip(at, 0, len(text) - 1)] == letter)
-        fresh = (i << 22) | np.clip(at - diagonal - i + BAND, 0, width)
-        cells = np.where(same, np.maximum(cells, fresh) + one, cells - one)
-        before = np.append(last[1:], 0) - one if i else np.zeros(width, np.int64)
-        cells = np.maximum(np.maximum(cells, before), 0)
-        cells = np.maximum(np.maximum.accumulate(cells + band * one) - band * one, 0)
-        last = cells
-        if (top := int(cells.argmax())) is not None and cells[top] >> 44 > best[0] >> 44:
-            best = (int(cells[top]), i + 1, int(at[top]) + 1)
-    start = (best[0] >> 22) & ((1 << 22) - 1)
-    return best[0] >> 44, start, best[1], diagonal + start - BAND + (best[0] & ((1 << 22) - 1)), best[2]
+        at = diagonals[:, None] - BAND + band + i
+        inside = (at >= 0) & (at < lengths[:, None])
+        same = inside & (codes[starts[:, None] + np.where(inside, at, 0)] == letter)
+        left_out = np.pad(cells[:, 1:], ((0, 0), (0, 1))) - one
+        cells = np.where(same, np.maximum(cells, (i << 22) | band) + one, cells - one)
+        cells = np.maximum(np.maximum(cells, left_out), 0)
+        cells = np.maximum(np.maximum.accumulate(cells + band * one, axis=1) - band * one, 0)
+        top = cells.argmax(axis=1)
+        value = np.take_along_axis(cells, top[:, None], 1)[:, 0]
+        better = value >> 44 > best >> 44
+        best, until = np.where(better, value, best), np.where(better, i + 1, until)
+        end = np.where(better, diagonals - BAND + top + i + 1, end)
+    start = (best >> 22) & low
+    return np.column_stack([best >> 44, start, until, diagonals + start - BAND + (best & low), end])
 
 
 def find_notices(index: Templates, texts: pa.Array, least_coverage: float) -> pd.DataFrame:
@@ -160,26 +178,28 @@ def find_notices(index: Templates, texts: pa.Array, least_coverage: float) -> pd
     rows, number = [], 0
     for part in parts(texts, 2_000_000):
         strings = [x or "" for x in part.to_pylist()]
-        codes = _characters("\0".join(strings))
-        starts = np.cumsum([0] + [len(x) + 1 for x in strings])
+        codes, places = squeeze(_characters("\0".join([*strings, ""])))
+        begins = np.cumsum([0] + [len(x) + 1 for x in strings])
+        starts = np.searchsorted(places, begins)
         prints, at = fingerprints(codes)
-        first, end = np.searchsorted(index.prints, prints, "left"), np.searchsorted(index.prints, prints, "right")
-        hits = np.flatnonzero(end > first)
-        found = {}
-        for i in hits:
-            text = int(np.searchsorted(starts, at[i], "right")) - 1
-            for j in range(first[i], end[i]):
-                diagonal = int(at[i] - starts[text] - index.place[j])
-                found.setdefault((text, int(index.template[j]), diagonal // BAND), diagonal)
+        first, n = np.searchsorted(index.prints, prints, "left"), np.searchsorted(index.prints, prints, "right")
+        n -= first
+        # Each fingerprint with every place that it has in a template; one candidate for each band of diagonals.
+        entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        text = np.searchsorted(starts, np.repeat(at, n), "right") - 1
+        diagonal = np.repeat(at, n) - starts[text] - index.place[entry]
+        found = pd.DataFrame({"text": text, "template": index.template[entry], "diagonal": diagonal, "band": diagonal // BAND})
         notices = []
-        for (text, template, _), diagonal in found.items():
-            codes_of = codes[starts[text] : starts[text + 1] - 1]
-            low = max(0, diagonal - 2 * BAND)
-            piece = codes_of[low : diagonal + len(index.codes[template]) + 2 * BAND]
-            score, a, b, start, end_ = align(index.codes[template], piece, diagonal - low)
-            coverage = (b - a) / len(index.codes[template])
-            if coverage >= least_coverage and score >= 0.6 * (b - a):
-                notices.append((text, -score, template, start + low, end_ + low, coverage, (score + b - a) / 2 / (b - a)))
+        for template, group in found.drop_duplicates(["text", "template", "band"]).groupby("template"):
+            letters = index.codes[template]
+            for i in range(0, len(group), ALIGNED):
+                text, diagonal = (group[c].to_numpy()[i : i + ALIGNED] for c in ("text", "diagonal"))
+                aligned = align(letters, codes, starts[text], starts[text + 1] - 1 - starts[text], diagonal)
+                score, length = aligned[:, 0], aligned[:, 2] - aligned[:, 1]
+                for j in np.flatnonzero((length >= least_coverage * len(letters)) & (score >= 0.6 * length)):
+                    start, stop = places[starts[text[j]] + aligned[j, 3]], places[starts[text[j]] + aligned[j, 4] - 1] + 1
+                    span = (int(start - begins[text[j]]), int(stop - begins[text[j]]))
+                    notices.append((int(text[j]), -int(score[j]), template, *span, length[j] / len(letters), (score[j] / length[j] + 1) / 2))
         taken: dict[int, list[tuple[int, int]]] = {}
         for text, _, template, start, stop, coverage, equal in sorted(notices):  # the best of those that overlap
             if all(stop <= a or b <= start for a, b in taken.setdefault(text, [])):
@@ -195,9 +215,10 @@ def scan_licenses(
     """One row for each license notice in a whole text: the columns ``keep``, ``license``, its span
     (code points, end exclusive), ``coverage`` (share of the template) and ``equal`` (share of equal characters).
 
-    Case and the kind of white space don't count. Of notices that overlap, the
-    best match is returned. NULL, empty and other texts without a notice give no
-    row; repeated rows give theirs each.
+    Case, white space and the comment marks between lines don't count. Of notices
+    that overlap, the best match is returned. NULL, empty and other texts without a
+    notice give no row, and so does an empty table; repeated rows give theirs each.
+    Long texts are searched whole.
     """
     require(df, text, *keep)
     names = [f"k{i}" for i in range(len(keep))]
